@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.dates import parse_mixed_date
+from .operators import applications as appl
+from .operators import cleaning as cln
+from .operators import financials as fin
 from .operators import invoices as inv
+from .operators import relationships as rel
 from .operators import versions as ver
 from .sources.sinks import persist_stage
 from .sources.storage import new_run_dir
@@ -180,3 +185,272 @@ def invoice_features(spark: SparkSession, root: str) -> DataFrame:
     return inv.invoice_features(
         ver.current_invoice_lines(t.invoice_lines), t.invoice_lines, t.review_items, t.applications
     )
+
+
+# ---------------------------------------------------------------- applications
+
+
+def funding_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, equity, self-financing and financing as percentages of their joint total."""
+    return appl.funding_mix(_t(spark, root).funding)
+
+
+def activity_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each project activity with its group and group name."""
+    t = _t(spark, root)
+    return appl.activity_lookup(t.project_activities, t.activity_groups).select(
+        "n_proj", "cae", "perc", "grupo", "nome_grupo"
+    )
+
+
+def principal_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, the principal activity group and whether it is industry or services."""
+    t = _t(spark, root)
+    return appl.principal_activity(t.project_activities, t.activity_groups)
+
+
+def activity_tie_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of projects by the number of activity groups tied at their top weight."""
+    t = _t(spark, root)
+    return appl.activity_tie_stats(t.project_activities, t.activity_groups)
+
+
+def shareholder_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, shareholder count and whether a shareholder also holds shares elsewhere."""
+    return appl.shareholder_features(_t(spark, root).shareholders)
+
+
+def default_sole_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Per application, shareholder count with sole-owner forms defaulting to one."""
+    t = _t(spark, root)
+    return appl.default_sole_owner(t.applications, t.shareholders)
+
+
+def presence_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Typology presence per project and typology code, in long form."""
+    wide, levels = appl.presence_pivot(_t(spark, root).typologies)
+    return appl.wide_to_long(wide, "n_proj", "tipologia", levels, "tipologia", "presente")
+
+
+def company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per application row: applicant ID validity, consultant presence, size label, firm age."""
+    return appl.company_profile(_t(spark, root).applications)
+
+
+def fill_null_category(spark: SparkSession, root: str) -> DataFrame:
+    """Application categoricals with missing values labelled 'nulo'."""
+    return appl.fill_null_category(_t(spark, root).applications)
+
+
+def one_hot(spark: SparkSession, root: str) -> DataFrame:
+    """Company size label one-hot encoded per project, in long form."""
+    a = _t(spark, root).applications
+    labelled = a.select("n_proj", appl.size_label(F.col("resumo_dimensao")).alias("dimensao_emp"))
+    wide, levels = appl.one_hot(labelled, "n_proj", "dimensao_emp")
+    return appl.wide_to_long(wide, "n_proj", "dimensao_emp", levels, "level", "value")
+
+
+def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Applicant municipalities coded by their position in sorted order; null is -1."""
+    return appl.ordinal_encode(_t(spark, root).applications, "promotor_concelho_d")
+
+
+def tax_id_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct tax ID of applicants, consultants, shareholders and suppliers, validated."""
+    t = _t(spark, root)
+    a = t.applications
+    raw = (
+        a.select(F.col("promotor_nif").alias("raw"))
+        .unionByName(a.select(F.col("consultora_nif").alias("raw")))
+        .unionByName(t.shareholders.select(F.col("nif").alias("raw")))
+        .unionByName(t.invoice_lines.select(F.col("doc_nif").alias("raw")))
+    )
+    return appl.tax_id_check(raw)
+
+
+def project_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled cancellation project with applicant tax ID, firm age and approval."""
+    t = _t(spark, root)
+    return appl.project_attributes(
+        t.cancellation_features.select("n_proj", "target"), t.applications, ver.latest_assessment(t.assessments)
+    ).select("n_proj", "target", "promotor_nif", "idade_empresa", "aprovado")
+
+
+def application_features(spark: SparkSession, root: str) -> DataFrame:
+    """One feature row per application from all application-side sources."""
+    t = _t(spark, root)
+    return appl.application_features(
+        t.applications, t.funding, t.project_activities, t.shareholders, t.typologies, t.activity_groups
+    )
+
+
+# ---------------------------------------------------------------- checks on sources
+
+def check_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Top-weight activity codes with no group in the activity lookup."""
+    t = _t(spark, root)
+    return appl.missing_activity_groups(t.project_activities, t.activity_groups)
+
+
+# ---------------------------------------------------------------- filings
+
+def filings_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed filings (ratio texts to doubles, sentinels as null), written as a stage table."""
+    typed = fin.typed_filings(_t(spark, root).filings)
+    return persist_stage(typed, new_run_dir(spark, "filings_ingest"))
+
+
+def _typed_filings(spark: SparkSession, root: str) -> DataFrame:
+    return fin.typed_filings(_t(spark, root).filings)
+
+
+def lagged_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Applicant filings of exactly one and two years before the application year."""
+    anchors = fin.applicant_anchors(_t(spark, root).applications)
+    out = fin.lag_filings(anchors, _typed_filings(spark, root), ["volume_negocios", "ativo_total"])
+    return out.select(
+        "n_proj", "nif", "anchor_year", "year_t1", "volume_negocios_t1", "ativo_total_t1",
+        "year_t2", "volume_negocios_t2", "ativo_total_t2",
+    )
+
+
+def asof_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Applicant's latest filing at or before one and two years before the application year."""
+    anchors = fin.applicant_anchors(_t(spark, root).applications)
+    out = fin.asof_filings(anchors, _typed_filings(spark, root), ["volume_negocios", "ativo_total"])
+    return out.select(
+        "n_proj", "nif", "anchor_year", "year_t1", "volume_negocios_t1", "ativo_total_t1",
+        "year_t2", "volume_negocios_t2", "ativo_total_t2",
+    )
+
+
+def missing_filing_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per project and role, whether the filing one and two years before the application is missing."""
+    t = _t(spark, root)
+    return fin.missing_filing_flags(t.applications, t.filings)
+
+
+def supplier_age(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, years from the supplier's first filing to the invoice year."""
+    out = fin.supplier_age(_current(spark, root), _typed_filings(spark, root), parse_mixed_date(F.col("doc_data")))
+    return out.select(*LINE_KEY, "anos_ate_fatura", "fornc_menos_3_anos")
+
+
+# ---------------------------------------------------------------- relationships
+
+def supplier_is_shareholder(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, whether its supplier is a shareholder of the same project."""
+    t = _t(spark, root)
+    out = rel.supplier_is_shareholder(ver.current_invoice_lines(t.invoice_lines), t.shareholders)
+    return out.select(*LINE_KEY, "fornc_e_socio_proj")
+
+
+def applicant_as_consultant(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant, the active projects it advises as consultant."""
+    t = _t(spark, root)
+    return rel.applicant_as_consultant(t.applications, ver.current_invoice_lines(t.invoice_lines))
+
+
+def applicant_as_supplier(spark: SparkSession, root: str) -> DataFrame:
+    """Per applicant, the projects it supplies."""
+    t = _t(spark, root)
+    return rel.applicant_as_supplier(t.applications, ver.current_invoice_lines(t.invoice_lines))
+
+
+def consultant_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per consultant, the distinct active projects it advises."""
+    t = _t(spark, root)
+    return rel.consultant_reach(t.applications, ver.current_invoice_lines(t.invoice_lines))
+
+
+def supplier_is_consultant(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, whether its supplier is the project's declared consultant."""
+    t = _t(spark, root)
+    out = rel.supplier_is_consultant(ver.current_invoice_lines(t.invoice_lines), t.applications)
+    return out.select(*LINE_KEY, "fornc_e_consult_proj")
+
+
+# ---------------------------------------------------------------- repairs
+
+def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice line with its four date texts parsed to timestamps."""
+    t = _t(spark, root)
+    out = cln.normalize_dates(cln.with_agency(t.invoice_lines, t.applications))
+    return out.select("n_proj", "fase", "n_doc", "n_linha", "doc_date", "booking_date", "receipt_date", "pay_date")
+
+
+def check_parseable(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice-line date and amount texts that are present but cannot be parsed."""
+    t = _t(spark, root)
+    return cln.date_violations(cln.with_agency(t.invoice_lines, t.applications))
+
+
+def normalize_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Payment amounts typed as text, parsed, with a success flag."""
+    out = cln.normalize_amounts(_t(spark, root).invoice_lines)
+    return out.select("n_proj", "fase", "n_doc", "n_linha", "pg_valor_doc", "valor", "ok")
+
+
+def _dated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines with fixed date texts, patches and fallbacks applied."""
+    t = _t(spark, root)
+    lines = cln.with_agency(ver.current_invoice_lines(t.invoice_lines), t.applications)
+    lines = cln.invoice_and_payment_texts(cln.fixed_date_texts(lines))
+    lines = cln.keyed_patches(lines, cln.patch_table(spark))
+    return cln.date_fallbacks(lines, ver.latest_claim_event(t.claim_events))
+
+
+def date_fallbacks(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, invoice, payment and claim dates after fallbacks."""
+    return _dated_lines(spark, root).select(*LINE_KEY, "data_fatura", "data_pagamento", "data_ppi")
+
+
+def _repaired_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    lines = _dated_lines(spark, root).join(cln.application_year(t.applications), "n_proj", "left")
+    return cln.repair_payment_year(lines)
+
+
+def repair_payment_year(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, the payment date with implausible years repaired, and the rule used."""
+    return _repaired_lines(spark, root).select(*LINE_KEY, "data_pagamento", "regra")
+
+
+def payment_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, whole days from invoice to repaired payment."""
+    out = _repaired_lines(spark, root)
+    return out.select(*LINE_KEY, cln.payment_delay(F.col("data_fatura"), F.col("data_pagamento")).alias("dias_pagamento"))
+
+
+def keyed_patches(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, the invoice and payment date texts after the keyed patch list."""
+    t = _t(spark, root)
+    lines = cln.with_agency(ver.current_invoice_lines(t.invoice_lines), t.applications)
+    out = cln.keyed_patches(cln.invoice_and_payment_texts(lines), cln.patch_table(spark))
+    return out.select(*LINE_KEY, "data_fatura", "data_pagamento", "patched")
+
+
+def infer_consultant(spark: SparkSession, root: str) -> DataFrame:
+    """On lines of projects without a consultant, a registered consultant supplier as consultant."""
+    t = _t(spark, root)
+    cur = ver.current_invoice_lines(t.invoice_lines)
+    cur = cur.join(rel.project_consultants(t.applications).select("n_proj"), "n_proj", "left_anti")
+    lines = inv.invoice_enrichment(cur, t.review_items, t.applications)
+    out = cln.infer_consultant(lines, cln.consultant_registry(t.filings))
+    return out.select(*LINE_KEY, "consultor_imputado", "consultora_nif_imputada")
+
+
+def invoice_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed invoice lines written by stage; rows that fail to parse also go to quarantine."""
+    typed = cln.ingest_invoice_lines(_t(spark, root).invoice_lines).cache()
+    base = new_run_dir(spark, "invoice_lines_ingest")
+    quarantine = typed.filter(F.col("parse_ok") == 0).select(
+        "n_proj", "fase", "n_doc", "n_linha", F.col("doc_nif_raw").alias("doc_nif"),
+        "doc_data", "poc_data", "quit_data", "pg_data", "pg_valor_doc",
+    )
+    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
+    cols = ["n_proj", "fase", "n_doc", "n_linha", "doc_nif", "doc_date", "booking_date", "receipt_date",
+            "pay_date", "pg_valor_doc_num", "parse_ok"]
+    out = persist_stage(typed.select(*cols), f"{base}/typed", partition_by=["fase"])
+    typed.unpersist()
+    return out
