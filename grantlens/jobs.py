@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import parse_mixed_date
+from .functions.ids import tax_id_valid
 from .operators import applications as appl
+from .operators import checks as chk
 from .operators import cleaning as cln
 from .operators import financials as fin
 from .operators import invoices as inv
+from .operators import preparation as prep
+from .operators import profiling as prof
 from .operators import relationships as rel
 from .operators import versions as ver
-from .sources.sinks import persist_stage
+from .sources.schemas import SCHEMAS, SOURCE_TABLES
+from .sources.sinks import persist_stage, write_partitioned_replace
 from .sources.storage import new_run_dir
 from .sources.tables import SourceTables
 
@@ -454,3 +459,193 @@ def invoice_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = persist_stage(typed.select(*cols), f"{base}/typed", partition_by=["fase"])
     typed.unpersist()
     return out
+
+
+# ---------------------------------------------------------------- model preparation
+
+def fill_known_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, the seven amounts with structural nulls as zero."""
+    out = prep.fill_known_zero(_current(spark, root))
+    return out.select(*LINE_KEY, *prep.AMOUNT_COLUMNS)
+
+
+def l2_normalize_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, the seven amounts divided by the row's Euclidean norm."""
+    out = prep.l2_normalize_rows(prep.fill_known_zero(_current(spark, root)), prep.AMOUNT_COLUMNS)
+    return out.select(*LINE_KEY, *prep.AMOUNT_COLUMNS)
+
+
+def _lag_rows_and_mask(spark: SparkSession, root: str):
+    t = _t(spark, root)
+    rows = lagged_filings(spark, root)
+    age = appl.single_application(t.applications).select("n_proj", "idade_empresa")
+    rows = rows.join(age, "n_proj", "left")
+    mask = (
+        (tax_id_valid(F.col("nif")) == 0)
+        | F.col("year_t1").isNull() | F.col("year_t2").isNull()
+        | (F.col("idade_empresa") <= 0)
+    )
+    return rows, mask
+
+
+_LAG_VALUES = ["volume_negocios_t1", "ativo_total_t1", "volume_negocios_t2", "ativo_total_t2"]
+_LAG_COLUMNS = ["n_proj", "nif", "anchor_year", "year_t1", "volume_negocios_t1", "ativo_total_t1",
+                "year_t2", "volume_negocios_t2", "ativo_total_t2"]
+
+
+def impute_min_minus_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Applicant lagged financials with explained gaps filled by min - mean (years by 0)."""
+    rows, mask = _lag_rows_and_mask(spark, root)
+    return prep.impute_min_minus_mean(rows, _LAG_VALUES, ["year_t1", "year_t2"], mask).select(*_LAG_COLUMNS)
+
+
+def impute_zero(spark: SparkSession, root: str) -> DataFrame:
+    """Applicant lagged financials with explained gaps filled by zero."""
+    rows, mask = _lag_rows_and_mask(spark, root)
+    return prep.impute_zero(rows, ["year_t1", *_LAG_VALUES[:2], "year_t2", *_LAG_VALUES[2:]], mask).select(*_LAG_COLUMNS)
+
+
+def drop_sparse_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice-line column, whether it is at least 95% filled and so kept."""
+    return prep.column_fill(_t(spark, root).invoice_lines)
+
+
+def complete_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Application rows without a null in any column kept by the 95% rule."""
+    return prep.complete_cases(_t(spark, root).applications).select("n_proj")
+
+
+def _population(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    lines = inv.invoice_enrichment(ver.current_invoice_lines(t.invoice_lines), t.review_items, t.applications)
+    return prep.model_population(lines, ver.latest_assessment(t.assessments))
+
+
+def model_population(spark: SparkSession, root: str) -> DataFrame:
+    """Current valid lines of approved projects that were audited, outside class 999."""
+    return _population(spark, root).select(*LINE_KEY, "classe")
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per label for the ineligibility population and the cancellation table."""
+    t = _t(spark, root)
+    pop = _population(spark, root).withColumn("inelegivel", inv.ineligible_label())
+    return prep.class_balance(pop, "inelegivel", "inelegibilidades").unionByName(
+        prep.class_balance(t.cancellation_features, "target", "anulacoes")
+    )
+
+
+def attach_text_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, the project's precomputed text-mining features."""
+    t = _t(spark, root)
+    out = _attach_text(ver.current_invoice_lines(t.invoice_lines), t.cancellation_features)
+    return out.select(*LINE_KEY, *TEXT_FEATURES)
+
+
+TEXT_FEATURES = ["txt_n_palavras", "txt_n_frases", "txt_prop_termos_tecnicos", "txt_sentimento", "txt_idioma"]
+
+
+def _attach_text(lines: DataFrame, features: DataFrame) -> DataFrame:
+    return lines.join(features.select("n_proj", *TEXT_FEATURES), "n_proj", "left")
+
+
+# ---------------------------------------------------------------- checks
+
+def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice-line keys (project, stage, version, line) that occur more than once."""
+    return chk.repeated_keys(_t(spark, root).invoice_lines, ["n_proj", "fase", "n_doc", "n_linha"])
+
+
+def check_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Line-level enrichment stages keep the number of current valid lines; fails otherwise."""
+    t = _t(spark, root)
+    cur = ver.current_invoice_lines(t.invoice_lines).cache()
+    try:
+        stages = {
+            "invoice_enrichment": inv.invoice_enrichment(cur, t.review_items, t.applications),
+            "closing_flag": inv.closing_flag(cur, t.invoice_lines),
+            "supplier_is_shareholder": rel.supplier_is_shareholder(cur, t.shareholders),
+            "attach_text_features": _attach_text(cur, t.cancellation_features),
+        }
+        report = chk.row_count_report(spark, cur.count(), stages)
+    finally:
+        cur.unpersist()
+    chk.require_row_counts(report)
+    return report
+
+
+# ---------------------------------------------------------------- profiles
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls per invoice-line column."""
+    return prof.null_counts(_t(spark, root).invoice_lines)
+
+
+_PROFILED = ["n_linha", "ppi", "n_ordem", *prep.MONEY_FILLED[:4], "quit_eleg", "pg_valor", "an_eleg_v"]
+
+
+def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, deviation, extremes and exact percentiles of each numeric invoice-line column."""
+    return prof.numeric_profile(_t(spark, root).invoice_lines, _PROFILED)
+
+
+def approx_numeric_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of the invoice-line amounts (bounded memory, one pass)."""
+    cols = ["doc_valor", "desp_valor", "desp_inv", "desp_eleg", "quit_eleg", "pg_valor", "an_eleg_v"]
+    return prof.approx_numeric_profile(_t(spark, root).invoice_lines, cols)
+
+
+def completeness_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice-line column: filled and missing counts and shares, distinct values, type."""
+    return prof.completeness_profile(_t(spark, root).invoice_lines)
+
+
+def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Per applications column, the 20 most and least frequent values."""
+    return prof.value_frequencies(_t(spark, root).applications)
+
+
+def frequency_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """Per applications column, the most and least frequent value and their shares of all rows."""
+    return prof.frequency_extremes(_t(spark, root).applications)
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Profile of every invoice-line column, written as a table."""
+    d = prof.data_dictionary(_t(spark, root).invoice_lines)
+    return persist_stage(d, new_run_dir(spark, "data_dictionary"))
+
+
+def source_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """The data dictionary of every source table, stored partitioned by table."""
+    t = _t(spark, root)
+    path = new_run_dir(spark, "source_data_dictionary")
+    for name in SOURCE_TABLES:
+        d = prof.data_dictionary(t.get(name)).withColumn("table_name", F.lit(name))
+        write_partitioned_replace(d, path, ["table_name"])
+    cols = ["table_name", "column_name", "data_type", "non_null", "pct_null", "n_distinct", "mean", "std",
+            "min", "max", "p50", "top_value", "top_n"]
+    return spark.read.parquet(path).select(*cols)
+
+
+def pruning_report(spark: SparkSession, root: str) -> DataFrame:
+    """Applications before and after dropping sparse columns and incomplete rows."""
+    a = _t(spark, root).applications
+    kept = prep.kept_columns(a)
+    return prof.pruning_report(a, kept, prep.complete_cases(a, kept).count(), a.count())
+
+
+TABLE_GRAIN = {
+    "applications": "projeto", "funding": "projeto x rubrica", "project_activities": "projeto x cae",
+    "shareholders": "projeto x socio", "typologies": "projeto x tipologia", "assessments": "projeto x versao",
+    "claim_events": "projeto x pedido x evento", "review_items": "projeto x fase x versao x item",
+    "invoice_lines": "linha", "filings": "nif x ano", "activity_groups": "cae",
+    "cancellation_features": "projeto",
+}
+
+
+def annotate_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice-line profile with each field's description, type, eligibility, agency and level."""
+    profile = prof.completeness_profile(_t(spark, root).invoice_lines)
+    meta = prof.field_metadata(spark, SCHEMAS, TABLE_GRAIN)
+    return prof.annotate_fields(profile, meta, "invoice_lines", "Ambas")
