@@ -21,6 +21,8 @@ from .operators import preparation as prep
 from .operators import profiling as prof
 from .operators import relationships as rel
 from .operators import versions as ver
+from .plans import datasets
+from .plans import lines as lines_plan
 from .sources.schemas import SCHEMAS, SOURCE_TABLES
 from .sources.sinks import persist_stage, write_partitioned_replace
 from .sources.storage import new_run_dir
@@ -649,3 +651,79 @@ def annotate_fields(spark: SparkSession, root: str) -> DataFrame:
     profile = prof.completeness_profile(_t(spark, root).invoice_lines)
     meta = prof.field_metadata(spark, SCHEMAS, TABLE_GRAIN)
     return prof.annotate_fields(profile, meta, "invoice_lines", "Ambas")
+
+
+# ---------------------------------------------------------------- end-to-end plans
+
+def master_line_table(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines with claim dates, approved assessment and application features."""
+    return lines_plan.master_line_table(_t(spark, root))
+
+
+def corrected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The line table after the ordered repairs."""
+    return lines_plan.corrected_lines(_t(spark, root))
+
+
+def derived_line_features(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected lines with the label, payment delay and cross-role features."""
+    return lines_plan.derived_line_features(_t(spark, root))
+
+
+def role_financials(spark: SparkSession, root: str) -> DataFrame:
+    """Derived lines with applicant, consultant and supplier filings at lags 1 and 2."""
+    t = _t(spark, root)
+    return lines_plan.role_financials(t, lines_plan.derived_line_features(t))
+
+
+def filing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (project, role, entity) with every filing column at both lags."""
+    t = _t(spark, root)
+    d = lines_plan.corrected_lines(t)
+    key = F.struct("n_doc", "n_linha")
+    anchors = (
+        d.select("n_proj", F.lit("prom").alias("role"), F.col("nif_promotor").alias("nif"),
+                 F.col("ano_candidatura").alias("anchor_year"), key.alias("line_key"))
+        .unionByName(d.select("n_proj", F.lit("consul").alias("role"), F.col("nif_consultora").alias("nif"),
+                              F.year("data_ppi").alias("anchor_year"), key.alias("line_key")))
+        .unionByName(d.select("n_proj", F.lit("fornec").alias("role"), F.col("supplier_nif").alias("nif"),
+                              F.year("data_ppi").alias("anchor_year"), key.alias("line_key")))
+    )
+    return fin.filing_audit(anchors, fin.typed_filings(t.filings))
+
+
+def check_feature_set(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the history-ratio feature set has 48 (lines) or 32 (projects) columns."""
+    t = _t(spark, root)
+    lines = lines_plan.role_financials(t, lines_plan.derived_line_features(t)).columns
+    projects = t.cancellation_features.select("n_proj").withColumns(
+        {"nif_promotor": F.lit(None).cast("string"), "nif_consultora": F.lit(None).cast("string"),
+         "ano_candidatura": F.lit(None).cast("int")})
+    typed = fin.typed_filings(t.filings)
+    for role, nif in (("prom", "nif_promotor"), ("consul", "nif_consultora")):
+        projects = fin.attach_role(projects, role, nif, "ano_candidatura", typed)
+    report = chk.feature_set_report(spark, {"inelegibilidades": lines, "anulacoes": projects.columns})
+    chk.require_empty(report.filter(F.col("ok") == 0), "history-ratio feature set is incomplete")
+    return report
+
+
+def ineligibility_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled line-level model table in both imputation variants."""
+    return datasets.ineligibility_dataset(_t(spark, root), new_run_dir(spark, "ineligibility_dataset"))
+
+
+def cancellation_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The project-level cancellation model table in both imputation variants."""
+    return datasets.cancellation_dataset(_t(spark, root), new_run_dir(spark, "cancellation_dataset"))
+
+
+def stage_resume(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ineligibility stages, then restart from the saved stages and return that result.
+
+    The restarted run reads every finished stage instead of recomputing it, and reaches
+    the same final tables as the full run.
+    """
+    t = _t(spark, root)
+    stages = new_run_dir(spark, "stage_resume")
+    datasets.ineligibility_dataset(t, stages, resume=False).write.format("noop").mode("overwrite").save()
+    return datasets.ineligibility_dataset(t, stages, resume=True)

@@ -208,12 +208,33 @@ def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list
     return sorted(r[0] for r in rows)
 
 
-def multi_hot(df: DataFrame, key: str, column: str, present: Column, levels: list[str],
+def level_names(prefix: str, levels: list[str]) -> list[str]:
+    """Column name per level, ``{prefix}_{level}``, made unique ignoring case (Spark's rule)."""
+    seen: set[str] = set()
+    names = []
+    for lv in levels:
+        name, i = f"{prefix}_{lv}", 2
+        while name.lower() in seen:
+            name, i = f"{prefix}_{lv}_{i}", i + 1
+        seen.add(name.lower())
+        names.append(name)
+    return names
+
+
+def multi_hot(df: DataFrame, key: str | list[str], column: str, present: Column, levels: list[str],
               prefix: str) -> DataFrame:
-    """Wide 0/1 table: one ``{prefix}_{level}`` column per level, per ``key``."""
-    flagged = df.withColumn("_hit", present.cast("int"))
-    wide = flagged.groupBy(key).pivot(column, levels).agg(F.max("_hit"))
-    return wide.select(key, *[F.coalesce(F.col(f"`{lv}`"), F.lit(0)).alias(f"{prefix}_{lv}") for lv in levels])
+    """Wide 0/1 table: one ``{prefix}_{level}`` column per level, per ``key``.
+
+    One aggregate with a conditional maximum per level (what ``pivot`` does), with
+    names kept unique even when two levels differ only in case.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    hit = present.cast("int")
+    aggs = [
+        F.coalesce(F.max(F.when(F.col(column) == F.lit(lv), hit)), F.lit(0)).alias(name)
+        for lv, name in zip(levels, level_names(prefix, levels))
+    ]
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def wide_to_long(wide: DataFrame, key: str, prefix: str, levels: list[str], level_col: str,
@@ -221,8 +242,11 @@ def wide_to_long(wide: DataFrame, key: str, prefix: str, levels: list[str], leve
     """Read a wide multi-hot table in long form, one row per key and level."""
     if not levels:
         return wide.select(key, F.lit(None).cast("string").alias(level_col), F.lit(0).alias(value_col)).limit(0)
-    stacked = wide.unpivot(key, [f"{prefix}_{lv}" for lv in levels], level_col, value_col)
-    return stacked.withColumn(level_col, F.expr(f"substring({level_col}, {len(prefix) + 2})"))
+    names = level_names(prefix, levels)
+    stacked = wide.select(key, F.explode(F.array(*[
+        F.struct(F.lit(lv).alias(level_col), F.col(f"`{n}`").alias(value_col)) for lv, n in zip(levels, names)
+    ])).alias("_s"))
+    return stacked.select(key, f"_s.{level_col}", f"_s.{value_col}")
 
 
 def presence_pivot(typologies: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -235,7 +259,7 @@ def presence_pivot(typologies: DataFrame) -> tuple[DataFrame, list[str]]:
     return multi_hot(typologies, "n_proj", "tipologia", hit, levels, "tipologia"), levels
 
 
-def one_hot(df: DataFrame, key: str, column: str, levels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
+def one_hot(df: DataFrame, key: str | list[str], column: str, levels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """One ``{column}_{level}`` indicator per level seen; no level dropped, no null level."""
     levels = fit_levels(df, column) if levels is None else levels
     hit = F.col(column).isNotNull()

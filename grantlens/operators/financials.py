@@ -18,6 +18,7 @@ LAGS = (1, 2)
 
 # Role prefixes of the three parties whose filings are attached.
 APPLICANT, CONSULTANT, SUPPLIER = "prom", "consul", "fornec"
+ROLES = (APPLICANT, CONSULTANT, SUPPLIER)
 
 # Filing columns carried at each lag besides the ratios.
 FILING_ATTRS = ("ano", "cae", "fonte")
