@@ -17,6 +17,7 @@ from .operators import checks as chk
 from .operators import cleaning as cln
 from .operators import financials as fin
 from .operators import invoices as inv
+from .operators import models
 from .operators import preparation as prep
 from .operators import profiling as prof
 from .operators import relationships as rel
@@ -727,3 +728,35 @@ def stage_resume(spark: SparkSession, root: str) -> DataFrame:
     stages = new_run_dir(spark, "stage_resume")
     datasets.ineligibility_dataset(t, stages, resume=False).write.format("noop").mode("overwrite").save()
     return datasets.ineligibility_dataset(t, stages, resume=True)
+
+
+# ---------------------------------------------------------------- models
+
+def cancellation_model(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation probability of each odd-numbered labelled project, from a model fit on even ones."""
+    t = _t(spark, root)
+    apps = lines_plan.one_row_per_project(appl.application_features(
+        t.applications, t.funding, t.project_activities, t.shareholders, t.typologies, t.activity_groups
+    ).drop("agencia"))
+    assess = ver.latest_assessment(t.assessments).drop("n_doc").withColumn("aprovado", F.lit(1))
+    typed = fin.typed_filings(t.filings)
+    df = t.cancellation_features.join(apps, "n_proj", "left").join(assess, "n_proj", "left")
+    df = fin.attach_role(df, "prom", "nif_promotor", "ano_candidatura", typed)
+    df = lines_plan.materialize(df, "cancellation_model_features")
+    run = new_run_dir(spark, "cancellation_model")
+    scores, auc = models.train_and_score(df, "target", ["n_proj"], ("ano_candidatura",), run)
+    spark.createDataFrame([(auc,)], "held_out_auc double").write.mode("overwrite").json(f"{run}/report")
+    return scores
+
+
+def ineligibility_model(spark: SparkSession, root: str) -> DataFrame:
+    """Ineligibility probability of each line of odd-numbered projects in the model population."""
+    t = _t(spark, root)
+    d = lines_plan.derived_line_features(t)
+    pop = d.filter(F.col("versao_parecer").isNotNull() & (F.col("amostra") == 1)
+                   & ~F.col("classe").eqNullSafe(999))
+    exclude = ("an_eleg_v", "versao_parecer", "ppi", "n_ordem", "n_linha", "regra", "patched", "version", "minor")
+    run = new_run_dir(spark, "ineligibility_model")
+    scores, auc = models.train_and_score(pop, "inelegivel", ["n_proj", "n_doc", "n_linha"], exclude, run)
+    spark.createDataFrame([(auc,)], "held_out_auc double").write.mode("overwrite").json(f"{run}/report")
+    return scores
