@@ -26,6 +26,7 @@ def one_col(spark, values, dtype="string"):
 
 
 def test_tax_id_rules(spark):
+    # Tax IDs below are made up for the test; they satisfy or break the check-digit rule on purpose.
     ids = ["123456789", "500000000", "300000006", "600000001", "500000001", "12345678", "ESB123456",
            None, "", " 500000000.0 ", "\t123456789\n"]
     df = one_col(spark, ids).withColumn("c", canonical_tax_id("x"))
