@@ -6,6 +6,7 @@
 3. Within a bucket, sets are compared with a few pivots, not with each other. What hangs
    together already is not compared again; buckets that still hold several components get
    four times as many pivots in each pass, until every member has been one.
+   What is joined on a hot bucket is written first, so that Spark can split the join's partitions.
 4. A comparison reads the signatures batch by batch and ends as soon as the posterior
    probability of enough similarity falls below the chosen miss probability. Survivors are
    verified on the full sets.
@@ -47,15 +48,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stage(texts.mapInArrow(lambda b: _sketch(b, shingle_words), _SKETCH), "sketches")
-    sets = (sketches.where("n_shingles > 0 and id is not null")
-            .groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first")))
+    sets = stage(sketches.where("n_shingles > 0 and id is not null")
+                 .groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first")), "distinct-sets")
     members = stage(_colliding(sketches, sets), "buckets")
     wanted = members.select(F.col("node").alias("id")).distinct()
     full = stage(texts.join(wanted, "id", "left_semi")
                  .mapInArrow(lambda b: _full_sets(b, shingle_words), "node long, shingles binary"), "sets")
     components = _link(members, full, similarity, miss_probability)
-    firsts = sets.join(components, F.col("first") == F.col("node"), "left").select(
-        "set_a", "set_b", "n_shingles", F.coalesce("component", "first").alias("component_id"))
+    firsts = stage(sets.join(components, F.col("first") == F.col("node"), "left").select(
+        "set_a", "set_b", "n_shingles", F.coalesce("component", "first").alias("component_id")), "components")
     found = sketches.join(firsts, ["set_a", "set_b", "n_shingles"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"),
@@ -67,8 +68,9 @@ def _colliding(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     distinct = sketches.join(sets.select(F.col("first").alias("id"), "set_a", "set_b"),
                              ["id", "set_a", "set_b"], "left_semi")
     banded = distinct.select(F.col("id").alias("node"), F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    return (banded.join(shared.select("band"), "band")
+    shared = stage(banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+                   .where("low < high").select("band"), "shared-bands")
+    return (banded.join(shared, "band")
             .join(distinct.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node"))
 
 
@@ -83,27 +85,25 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
         placed = (members.join(components, "node", "left").join(ends, "node", "left")
                   .withColumns({"component": F.coalesce("component", "node"), "links": F.coalesce("links", F.lit(0))}))
         # the best linked member may be the text that the others were copied from
-        buckets = placed.groupBy("band").agg(
+        buckets = stage(placed.groupBy("band").agg(
             F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.max(F.struct("links", -F.col("node"))).alias("best"),
-        ).where(F.col("low") < F.col("high")).where(F.col("size") > (PIVOTS ** turn if turn else 0))
-        pivots = placed.join(buckets.select("band", "size", "best"), "band").where(
-            _drawn(F.col("node"), F.col("size"), turn) | (F.col("node") == -F.col("best.col2")))
+        ).where(F.col("low") < F.col("high")).where(F.col("size") > (PIVOTS ** turn if turn else 0)), "open-buckets")
+        if buckets.isEmpty():
+            return components
+        pivots = stage(placed.join(buckets.select("band", "size", F.col("best.col2").alias("best")), "band").where(
+            _drawn(F.col("node"), F.col("size"), turn) | (F.col("node") == -F.col("best"))).drop("size", "best"), "pivots")
         pairs = placed.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(
             F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * (similarity - 1e-9)).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.col("x.signature").alias("sig_a"), F.col("y.signature").alias("sig_b"))
         likely = stage(pairs.mapInArrow(lambda b: _prune(b, similarity, miss), "a long, b long").distinct(), "pairs")
-        if likely.isEmpty():
-            if buckets.isEmpty():
-                return components
-        else:
-            links = stage(likely.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
-                          .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-                          .mapInArrow(lambda b: _verify(b, similarity), "a long, b long"), "links")
-            if not links.isEmpty():
-                known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                components = connected_components(known.union(links))
+        links = stage(likely.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
+                      .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+                      .mapInArrow(lambda b: _verify(b, similarity), "a long, b long"), "links")
+        if not links.isEmpty():
+            known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            components = connected_components(known.union(links))
         turn += 1
 
 
