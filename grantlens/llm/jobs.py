@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import language_id, near_dedup, packing, quality, secrets
+from grantlens.llm import decontamination, language_id, near_dedup, packing, quality, secrets
 from grantlens.llm.samples import bounded_sample, remainder
 
 #: Most labelled rows that a classifier is fitted on.
@@ -76,3 +76,8 @@ def packed(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's pieces in training sequences."""
     return packed(read(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))

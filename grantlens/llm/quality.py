@@ -44,10 +44,10 @@ def _bins(values: np.ndarray) -> np.ndarray:
     return np.clip(np.sqrt(np.nan_to_num(values)) * BINS, 0, BINS - 1).astype(np.int64)
 
 
-def _statistics(batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _statistics(batch: pa.RecordBatch, metadata: Sequence[str], text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bins of each row's statistics, and the row and bucket of each of its distinct words."""
-    data, starts = text_bytes(batch["text"])
-    words = hash_words(batch["text"])
+    data, starts = text_bytes(batch[text_col])
+    words = hash_words(batch[text_col])
     size, counts = np.maximum(np.diff(starts), 1), np.diff(words.offsets)
     classes = np.full(256, len(_CLASSES), np.uint8)
     for k, members in enumerate(_CLASSES):
@@ -71,9 +71,9 @@ def _statistics(batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[np.ndar
     return np.stack(columns, 1), rows, buckets
 
 
-def _features(batch: pa.RecordBatch, metadata: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(batch: pa.RecordBatch, metadata: Sequence[str], text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, feature, value) of every feature, by row. A row's word features have length 1 together."""
-    bins, rows, buckets = _statistics(batch, metadata)
+    bins, rows, buckets = _statistics(batch, metadata, text_col)
     n, width = bins.shape
     of_bins = WORD_BUCKETS + np.arange(width) * BINS + bins
     length = np.sqrt(np.bincount(rows, minlength=n))
@@ -106,7 +106,7 @@ def fit(examples: DataFrame, text_col: str, label_col: str, metadata: Sequence[s
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text")):
-            row, feature, value = _features(batch, metadata)
+            row, feature, value = _features(batch, metadata, "text")
             ends = np.searchsorted(row, np.arange(1, batch.num_rows))
             yield pa.RecordBatch.from_arrays([
                 batch["label"],
@@ -144,6 +144,12 @@ def fit(examples: DataFrame, text_col: str, label_col: str, metadata: Sequence[s
     return QualityModel(bias, state[:, 0].copy(), state[:, 1:].copy(), metadata)
 
 
+def _chances(batch: pa.RecordBatch, model: QualityModel, text_col: str) -> np.ndarray:
+    row, feature, value = _features(batch, model.metadata, text_col)
+    raw, _ = _sums(model, feature, value, np.searchsorted(row, np.arange(batch.num_rows)))
+    return 1 / (1 + np.exp(-raw.astype(np.float64)))
+
+
 def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, score) for every row: the probability of label 1.
 
@@ -153,12 +159,19 @@ def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in (part for whole in batches for part in slices(whole, "text")):
-            row, feature, value = _features(batch, own.metadata)
-            raw, _ = _sums(own, feature, value, np.searchsorted(row, np.arange(batch.num_rows)))
-            chance = 1 / (1 + np.exp(-raw.astype(np.float64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(chance)], ["doc_id", "score"])
+        for batch in (part for whole in batches for part in slices(whole, text_col)):
+            yield pa.RecordBatch.from_arrays([batch[id_col], pa.array(_chances(batch, shared.value, text_col))], ["doc_id", "score"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *model.metadata)
+    rows = docs.select(F.col(id_col).cast("long").alias(id_col), text_col, *model.metadata)
     return rows.mapInArrow(apply, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, threshold: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, text_col)):
+            yield batch.filter(pa.array(_chances(batch, shared.value, text_col) >= threshold))
+
+    return docs.mapInArrow(apply, docs.schema)
