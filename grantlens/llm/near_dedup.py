@@ -32,6 +32,8 @@ HASHES = BANDS * ROWS
 #: Signature positions that a comparison reads before each decision.
 BATCH = 20
 PIVOTS = 4
+#: Bits of the bitmap that marks candidates.
+MARKS = 1 << 25
 _SKETCH = "id long, set_a long, set_b long, n_shingles long, bands array<long>, signature binary"
 
 
@@ -51,9 +53,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = stage(sketches.where("n_shingles > 0 and id is not null")
                  .groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first")), "distinct-sets")
     members = stage(_colliding(sketches, sets), "buckets")
-    wanted = members.select(F.col("node").alias("id")).distinct()
-    full = stage(texts.join(wanted, "id", "left_semi")
-                 .mapInArrow(lambda b: _full_sets(b, shingle_words), "node long, shingles binary"), "sets")
+    wanted = texts.sparkSession.sparkContext.broadcast(_marks(members))
+    full = stage(texts.where("id is not null")
+                 .mapInArrow(lambda b: _full_sets(b, shingle_words, wanted.value), "node long, shingles binary"), "sets")
     components = _link(members, full, similarity, miss_probability)
     firsts = stage(sets.join(components, F.col("first") == F.col("node"), "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "first").alias("component_id")), "components")
@@ -64,21 +66,48 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _colliding(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """(band, node, n, signature) of the distinct sets that share a band with another one."""
+    """(band, node, n, shared, signature) of the distinct sets that share a band with another one."""
     distinct = sketches.join(sets.select(F.col("first").alias("id"), "set_a", "set_b"),
                              ["id", "set_a", "set_b"], "left_semi")
     banded = distinct.select(F.col("id").alias("node"), F.explode("bands").alias("band"))
     shared = stage(banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                    .where("low < high").select("band"), "shared-bands")
     return (banded.join(shared, "band")
-            .join(distinct.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"), "signature"), "node"))
+            .join(distinct.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"),
+                                  F.col("n_shingles").alias("shared"), "signature"), "node"))
+
+
+def _marks(members: DataFrame) -> np.ndarray:
+    """Bitmap of fixed size with the hashed members' ids, so that other texts' sets need not be written.
+
+    Ids may share a bit: that only writes a set too many.
+    """
+    bit = F.pmod(F.col("node") * 0x9E3779B1, F.lit(MARKS))
+    words = members.select("node").distinct().select(F.floor(bit / 32).cast("int").alias("word"), (bit % 32).alias("bit"))
+    table = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, cast(bit as int)))").alias("bits")).toArrow()
+    marks = np.zeros(MARKS // 32, np.uint32)
+    marks[table["word"].to_numpy()] = table["bits"].to_numpy()
+    return marks
+
+
+def _own_shingles(full: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, own): how many of its shingles no other of ``nodes`` has."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, own in zip(batch["node"], batch["shingles"], strict=True):
+                own = np.frombuffer(own.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), node.as_py())), pa.array(own)], ["node", "shingle"])
+
+    each = full.join(nodes, "node", "left_semi").mapInArrow(spread, "node long, shingle long")
+    return (each.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+            .groupBy("node").agg(F.count("*").alias("own")))
 
 
 def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -> DataFrame:
     """(node, component) over all verified links between members of a bucket."""
     spark = members.sparkSession
     components = spark.createDataFrame([], "node long, component long")
-    links = spark.createDataFrame([], "a long, b long")
+    links = compared = spark.createDataFrame([], "a long, b long")
     turn = 0
     while True:
         ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
@@ -91,13 +120,22 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
         ).where(F.col("low") < F.col("high")).where(F.col("size") > (PIVOTS ** turn if turn else 0)), "open-buckets")
         if buckets.isEmpty():
             return components
+        if turn == 1:
+            # two sets can't have more in common than what each shares with any other
+            nodes = placed.join(buckets.select("band"), "band").select("node").distinct()
+            own = stage(_own_shingles(full, nodes), "own-shingles")
+            members = stage(members.join(nodes, "node", "left_semi").drop("shared").join(own, "node", "left")
+                            .withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "open-members")
+            placed = placed.drop("shared").join(members.select("node", "shared").distinct(), "node")
         pivots = stage(placed.join(buckets.select("band", "size", F.col("best.col2").alias("best")), "band").where(
             _drawn(F.col("node"), F.col("size"), turn) | (F.col("node") == -F.col("best"))).drop("size", "best"), "pivots")
         pairs = placed.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(
-            F.least("x.n", "y.n") >= F.greatest("x.n", "y.n") * (similarity - 1e-9)).select(
+            F.least("x.shared", "y.shared") * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.col("x.signature").alias("sig_a"), F.col("y.signature").alias("sig_b"))
-        likely = stage(pairs.mapInArrow(lambda b: _prune(b, similarity, miss), "a long, b long").distinct(), "pairs")
+        likely = stage(pairs.mapInArrow(lambda b: _prune(b, similarity, miss), "a long, b long").distinct()
+                       .join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.union(likely)
         links = stage(likely.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
                       .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
                       .mapInArrow(lambda b: _verify(b, similarity), "a long, b long"), "links")
@@ -145,8 +183,10 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         ], ["id", "set_a", "set_b", "n_shingles", "bands", "signature"])
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], size: int, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in slices(whole, "text")):
+        bit = batch["id"].to_numpy() * 0x9E3779B1 % MARKS
+        batch = batch.filter(pa.array(marks[bit // 32] >> (bit % 32).astype(np.uint32) & 1 == 1))
         runs, offsets = shingles(hash_words(batch["text"]), size)
         sets = [np.unique(runs[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sets, pa.binary())], ["node", "shingles"])
