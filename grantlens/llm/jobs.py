@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import decontamination, language_id, near_dedup, packing, quality, secrets
+from grantlens.llm import chat, decontamination, language_id, near_dedup, packing, quality, secrets, top_k
 from grantlens.llm.samples import bounded_sample, remainder
+from grantlens.llm.staging import stage
 
 #: Most labelled rows that a classifier is fitted on.
 QUALITY_EXAMPLES = 8_000
@@ -81,3 +82,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it they hold."""
     return decontamination.find_leaks(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return top_k.search(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def chat_examples_digest(conversations: DataFrame) -> DataFrame:
+    """Write conversations as training examples, read them back and sum up what they hold."""
+    return chat.digest(stage(chat.format_conversations(conversations), "chat-examples"))
