@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import chat, decontamination, language_id, near_dedup, packing, quality, secrets, top_k
+from grantlens.llm import chat, decontamination, language_id, near_dedup, packing, quality, secrets, token_files, top_k
 from grantlens.llm.samples import bounded_sample, remainder
 from grantlens.llm.staging import stage
 
@@ -92,3 +94,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def chat_examples_digest(conversations: DataFrame) -> DataFrame:
     """Write conversations as training examples, read them back and sum up what they hold."""
     return chat.digest(stage(chat.format_conversations(conversations), "chat-examples"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' token ids to files and read back each one's place, count and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_files.read_counts(stage(token_files.encode(read(spark, root, "documents"), tokenizer), "token-files"))
