@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import chat, decontamination, language_id, near_dedup, packing, quality, secrets, token_files, top_k
+from grantlens.llm import chat, decontamination, language_id, licenses, near_dedup, packing, quality, secrets, token_files, top_k
 from grantlens.llm.samples import bounded_sample, remainder
 from grantlens.llm.staging import stage
 
@@ -100,3 +100,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents' token ids to files and read back each one's place, count and checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_files.read_counts(stage(token_files.encode(read(spark, root, "documents"), tokenizer), "token-files"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document, with their coverage and span."""
+    return licenses.find_licenses(read(spark, root, "documents"))
