@@ -31,13 +31,14 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask live-looking secrets; examples that many sources share stay."""
-    row = F.xxhash64("doc_id", "text")
-    found = secrets.find_secrets(docs.withColumn("row_hash", row), "row_hash", "text", "doc_id", "source")
-    live = found.where(F.size("live") > 0).select(F.col("doc_id").alias("row_hash"), "live").dropDuplicates(["row_hash"])
-    text = F.when(F.col("live").isNotNull(), secrets.redact(F.col("text"), F.col("live"))).otherwise(F.col("text"))
-    length = F.when(F.col("live").isNotNull(), F.length(text)).otherwise(F.col("n_chars"))
-    return (docs.withColumn("row_hash", row).join(live, "row_hash", "left")
-            .withColumns({"text": text, "n_chars": length.cast("long")}).select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("key", F.xxhash64("doc.doc_id", "doc.text"))
+    found = secrets.find_secrets(rows.select("key", "doc.text", "doc.doc_id", "doc.source"), "key", "text", "doc_id", "source")
+    live = found.where(F.size("live") > 0).select(F.col("doc_id").alias("key"), "live").dropDuplicates(["key"])
+    masked = secrets.redact(F.col("doc.text"), F.col("live"))
+    new = {"text": masked, "n_chars": F.length(masked).cast("long")}
+    return rows.join(live, "key", "left").select(*(
+        F.when(F.col("live").isNotNull(), new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c)
+        for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
