@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _colliding(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """(band, node, n, shared, signature) of the distinct sets that share a band with another one."""
+    """(band, node, n, shared, signature, bands) of the distinct sets that share a band with another one."""
     distinct = sketches.join(sets.select(F.col("first").alias("id"), "set_a", "set_b"),
                              ["id", "set_a", "set_b"], "left_semi")
     banded = distinct.select(F.col("id").alias("node"), F.explode("bands").alias("band"))
@@ -74,7 +74,7 @@ def _colliding(sketches: DataFrame, sets: DataFrame) -> DataFrame:
                    .where("low < high").select("band"), "shared-bands")
     return (banded.join(shared, "band")
             .join(distinct.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"),
-                                  F.col("n_shingles").alias("shared"), "signature"), "node"))
+                                  F.col("n_shingles").alias("shared"), "signature", "bands"), "node"))
 
 
 def _marks(members: DataFrame) -> np.ndarray:
@@ -129,7 +129,9 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
             placed = placed.drop("shared").join(members.select("node", "shared").distinct(), "node")
         pivots = stage(placed.join(buckets.select("band", "size", F.col("best.col2").alias("best")), "band").where(
             _drawn(F.col("node"), F.col("size"), turn) | (F.col("node") == -F.col("best"))).drop("size", "best"), "pivots")
-        pairs = placed.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(
+        # a pair that shares several bands is compared in the first of them only
+        first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
+        pairs = placed.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(first).where(
             F.least("x.shared", "y.shared") * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.col("x.signature").alias("sig_a"), F.col("y.signature").alias("sig_b"))
