@@ -101,6 +101,12 @@ def drop_all_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return kept
 
 
+def removed_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Projects that lost application rows because these occur more than once."""
+    _kept, removed = ver.drop_all_duplicates(_t(spark, root).applications)
+    return removed
+
+
 def first_per_key(spark: SparkSession, root: str) -> DataFrame:
     """Each supplier's first current valid line in (project, line) order."""
     cur = _current(spark, root).filter(F.col("supplier_nif").isNotNull())
@@ -236,8 +242,8 @@ def default_sole_owner(spark: SparkSession, root: str) -> DataFrame:
 
 def presence_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Typology presence per project and typology code, in long form."""
-    wide, levels = appl.presence_pivot(_t(spark, root).typologies)
-    return appl.wide_to_long(wide, "n_proj", "tipologia", levels, "tipologia", "presente")
+    hit = F.col("select").isNotNull() & F.col("tipologia").isNotNull()
+    return appl.level_presence(_t(spark, root).typologies, "n_proj", "tipologia", hit, "tipologia", "presente")
 
 
 def company_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -254,8 +260,7 @@ def one_hot(spark: SparkSession, root: str) -> DataFrame:
     """Company size label one-hot encoded per project, in long form."""
     a = _t(spark, root).applications
     labelled = a.select("n_proj", appl.size_label(F.col("resumo_dimensao")).alias("dimensao_emp"))
-    wide, levels = appl.one_hot(labelled, "n_proj", "dimensao_emp")
-    return appl.wide_to_long(wide, "n_proj", "dimensao_emp", levels, "level", "value")
+    return appl.level_presence(labelled, "n_proj", "dimensao_emp", F.col("dimensao_emp").isNotNull(), "level", "value")
 
 
 def ordinal_encode(spark: SparkSession, root: str) -> DataFrame:
@@ -400,11 +405,10 @@ def normalize_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Current lines with fixed date texts, patches and fallbacks applied."""
+    """Current lines with fixed date texts and fallbacks applied."""
     t = _t(spark, root)
     lines = cln.with_agency(ver.current_invoice_lines(t.invoice_lines), t.applications)
     lines = cln.invoice_and_payment_texts(cln.fixed_date_texts(lines))
-    lines = cln.keyed_patches(lines, cln.patch_table(spark))
     return cln.date_fallbacks(lines, ver.latest_claim_event(t.claim_events))
 
 

@@ -22,15 +22,23 @@ FIRST_SERVICES_GROUP = 37
 
 NULL_CATEGORY = "nulo"
 
-# A categorical with more levels than this is refused rather than widened without bound.
-MAX_LEVELS = 1000
-
 
 def row_total(cols: tuple[str, ...] | list[str]) -> Column:
     """Sum of several columns across a row, skipping nulls (all null gives 0)."""
     return sum((F.coalesce(F.col(c), F.lit(0)) for c in cols), F.lit(0))
 
 
+def _percentage(part: Column, total: Column) -> Column:
+    """``part`` in percent of ``total``, rounded half to even at two decimals in whole cents."""
+    sign = F.when(total < 0, F.lit(-1)).otherwise(F.lit(1))
+    a = (part.cast("decimal(26,2)") * 1_000_000 * sign).cast("decimal(38,0)")
+    b = (total.cast("decimal(26,2)") * 100 * sign).cast("decimal(38,0)")
+    rest = F.pmod(a, b)
+    whole = ((a - rest) / b).cast("bigint")
+    up = (rest * 2 > b) | ((rest * 2 == b) & (whole % 2 != 0))
+    return (whole + up.cast("int")) / F.lit(100.0)
+
+
 def funding_mix(funding: DataFrame) -> DataFrame:
     """Per project, equity, self-financing and financing as a percentage of their joint total.
 
@@ -45,7 +53,7 @@ def funding_mix(funding: DataFrame) -> DataFrame:
     total = sum((F.col(k) for k in sums), F.lit(0))
     out = [
         F.when(total == 0, F.lit(0.0))
-        .otherwise(F.rint(F.col(k).cast("double") / total.cast("double") * 100.0 * 100.0) / 100.0)
+        .otherwise(_percentage(F.col(k), total))
         .alias(k)
         for k in sums
     ]
@@ -200,12 +208,19 @@ def fill_null_category(applications: DataFrame) -> DataFrame:
     )
 
 
-def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """Distinct non-null values of a categorical, sorted. Only this small list reaches the driver."""
-    rows = df.select(column).filter(F.col(column).isNotNull()).distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    return sorted(r[0] for r in rows)
+def fit_levels(df: DataFrame, column: str) -> list[str]:
+    """Distinct non-null values of a categorical, sorted: the columns of a wide table."""
+    return sorted(r[0] for r in df.select(column).filter(F.col(column).isNotNull()).distinct().collect())
+
+
+def level_presence(df: DataFrame, key: str, column: str, present: Column, level_col: str, value_col: str) -> DataFrame:
+    """Every ``key`` against every non-null value of ``column``: 1 where a row with both is ``present``, else 0."""
+    levels = df.filter(F.col(column).isNotNull()).select(F.col(column).alias(level_col)).distinct()
+    held = df.filter(present).select(key, F.col(column).alias(level_col)).distinct().withColumn(value_col, F.lit(1))
+    return (
+        df.select(key).distinct().crossJoin(levels).join(held, [key, level_col], "left")
+        .select(key, level_col, F.coalesce(value_col, F.lit(0)).alias(value_col))
+    )
 
 
 def level_names(prefix: str, levels: list[str]) -> list[str]:
@@ -237,18 +252,6 @@ def multi_hot(df: DataFrame, key: str | list[str], column: str, present: Column,
     return df.groupBy(*keys).agg(*aggs)
 
 
-def wide_to_long(wide: DataFrame, key: str, prefix: str, levels: list[str], level_col: str,
-                 value_col: str) -> DataFrame:
-    """Read a wide multi-hot table in long form, one row per key and level."""
-    if not levels:
-        return wide.select(key, F.lit(None).cast("string").alias(level_col), F.lit(0).alias(value_col)).limit(0)
-    names = level_names(prefix, levels)
-    stacked = wide.select(key, F.explode(F.array(*[
-        F.struct(F.lit(lv).alias(level_col), F.col(f"`{n}`").alias(value_col)) for lv, n in zip(levels, names)
-    ])).alias("_s"))
-    return stacked.select(key, f"_s.{level_col}", f"_s.{value_col}")
-
-
 def presence_pivot(typologies: DataFrame) -> tuple[DataFrame, list[str]]:
     """Multi-hot ``tipologia_<code>`` per project: a row with the code and any non-null mark.
 
@@ -259,13 +262,6 @@ def presence_pivot(typologies: DataFrame) -> tuple[DataFrame, list[str]]:
     return multi_hot(typologies, "n_proj", "tipologia", hit, levels, "tipologia"), levels
 
 
-def one_hot(df: DataFrame, key: str | list[str], column: str, levels: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """One ``{column}_{level}`` indicator per level seen; no level dropped, no null level."""
-    levels = fit_levels(df, column) if levels is None else levels
-    hit = F.col(column).isNotNull()
-    return multi_hot(df, key, column, hit, levels, column), levels
-
-
 def ordinal_encode(df: DataFrame, column: str) -> DataFrame:
     """Each distinct value of ``column`` and its 0-based position in code-point order; null is -1.
 
@@ -363,14 +359,15 @@ def application_features(
     typologies: DataFrame,
     groups: DataFrame,
 ) -> DataFrame:
-    """One feature row per application row, from all the application-side sources.
+    """One feature row per project, from all the application-side sources.
 
     Tax-ID validity and class of applicant and consultant, size label, firm age and
     young-firm flags, funding mix, principal activity and sector, shareholder count
     (with the sole-owner default) and shared-shareholder flag, and typology multi-hot.
-    Application rows that occur more than once are removed entirely.
+    Of a project's application rows, repeated or not, the smallest counts.
     """
-    apps, _removed = _drop_repeated(applications)
+    others = [c for c in applications.columns if c != "n_proj"]
+    apps = applications.groupBy("n_proj").agg(F.min(F.struct(*others)).alias("_a")).select("n_proj", "_a.*")
     age = firm_age()
     prom = canonical_tax_id("promotor_nif")
     cons = canonical_tax_id("consultora_nif")
@@ -412,9 +409,3 @@ def application_features(
         F.when((socios == 0) & F.col("promotor_nat_jur").isin(*SOLE_OWNER_FORMS), F.lit(1).cast("bigint")).otherwise(socios),
     ).drop("promotor_nat_jur")
     return out
-
-
-def _drop_repeated(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    from .versions import drop_all_duplicates
-
-    return drop_all_duplicates(df)

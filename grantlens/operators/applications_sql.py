@@ -4,6 +4,13 @@ from .sql_common import canonical_nif, nif_class, nif_valid, strip_ws
 
 _ROW = " + ".join(f"COALESCE({c}, 0)" for c in ("val_p1", *[f"val_{i}" for i in range(8)]))
 
+
+def _percentage(part: str) -> str:
+    """Half-even percentage at two decimals, in whole cents."""
+    a, b = f"CAST({part} * 1000000 AS HUGEINT)", "CAST((s1 + s2 + s4) * 100 AS HUGEINT)"
+    return f"({a} // {b} + CASE WHEN 2 * ({a} % {b}) > {b} OR (2 * ({a} % {b}) = {b} AND {a} // {b} % 2 = 1) THEN 1 ELSE 0 END) / 100.0"
+
+
 FUNDING_MIX_SQL = f"""
 WITH r AS (SELECT n_proj, rubrica, {_ROW} AS soma FROM funding),
 g AS (
@@ -14,9 +21,9 @@ g AS (
   FROM r GROUP BY n_proj
 )
 SELECT n_proj,
-  CASE WHEN s1 + s2 + s4 = 0 THEN 0.0 ELSE round_even(CAST(s1 AS DOUBLE) / CAST(s1 + s2 + s4 AS DOUBLE) * 100 * 100, 0) / 100 END AS perc_capitais_proprios,
-  CASE WHEN s1 + s2 + s4 = 0 THEN 0.0 ELSE round_even(CAST(s2 AS DOUBLE) / CAST(s1 + s2 + s4 AS DOUBLE) * 100 * 100, 0) / 100 END AS perc_autofinanciamento,
-  CASE WHEN s1 + s2 + s4 = 0 THEN 0.0 ELSE round_even(CAST(s4 AS DOUBLE) / CAST(s1 + s2 + s4 AS DOUBLE) * 100 * 100, 0) / 100 END AS perc_financiamento
+  CASE WHEN s1 + s2 + s4 = 0 THEN 0.0 ELSE {_percentage('s1')} END AS perc_capitais_proprios,
+  CASE WHEN s1 + s2 + s4 = 0 THEN 0.0 ELSE {_percentage('s2')} END AS perc_autofinanciamento,
+  CASE WHEN s1 + s2 + s4 = 0 THEN 0.0 ELSE {_percentage('s4')} END AS perc_financiamento
 FROM g
 """
 

@@ -25,8 +25,8 @@ FILING_ATTRS = ("ano", "cae", "fonte")
 
 
 def typed_filings(filings: DataFrame) -> DataFrame:
-    """Distinct filing rows with a canonical tax ID and each ratio text parsed to a double."""
-    return filings.distinct().select(
+    """Filings (one of each tax ID and year's copies) with a canonical tax ID and parsed ratio texts."""
+    return filings.dropDuplicates(["nif", "ano"]).select(
         canonical_tax_id("nif").alias("nif"),
         "ano", "cae", "fonte",
         *[parse_ratio(r).alias(r) for r in RATIOS],
@@ -51,7 +51,8 @@ def lag_filings(anchors: DataFrame, filings: DataFrame, columns: tuple[str, ...]
     ``year_t{k}`` holds the matched year (null without a match); the other columns are
     named by ``name``. No older year replaces a missing one.
     """
-    f = one_filing_per_year(filings) if "cae" in filings.columns else filings
+    wanted = [c for c in filings.columns if c in ("nif", "ano", *FILING_ATTRS, *columns)]
+    f = one_filing_per_year(filings.select(*wanted)) if "cae" in filings.columns else filings
     out = anchors
     for k in lags:
         right = f.select(

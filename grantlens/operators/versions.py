@@ -115,7 +115,10 @@ def current_rows(rows: DataFrame, key: str = "n_proj") -> DataFrame:
 
 
 def current_invoice_lines(lines: DataFrame) -> DataFrame:
-    """The current valid lines: current version, valid invoice, exact repeats once.
+    """The current valid lines: current version, valid invoice, repeated lines once.
+
+    Rows of equal project, stage, version and line number are copies, so only these four are
+    compared and a caller's unused columns are never read.
 
     Every other line-level feature is computed over these rows. Adds ``version``,
     ``minor`` and ``supplier_nif`` (the canonical supplier tax ID) to the input columns.
@@ -123,7 +126,7 @@ def current_invoice_lines(lines: DataFrame) -> DataFrame:
     return (
         current_rows(lines)
         .filter(is_valid_invoice())
-        .dropDuplicates()
+        .dropDuplicates(["n_proj", "fase", "n_doc", "n_linha"])
         .withColumn("supplier_nif", canonical_tax_id("doc_nif"))
     )
 

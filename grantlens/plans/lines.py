@@ -52,10 +52,12 @@ def master_line_table(t: SourceTables, check: bool = True) -> DataFrame:
     assess = ver.latest_assessment(t.assessments).select(
         "n_proj", F.col("n_doc").alias("versao_parecer"), "pontuacao", "crit_a", "crit_b", "crit_c", "crit_d",
     )
-    apps = one_row_per_project(appl.application_features(
+    apps = appl.application_features(
         t.applications, t.funding, t.project_activities, t.shareholders, t.typologies, t.activity_groups
-    ).drop("agencia"))
-    out = materialize(lines.join(assess, "n_proj", "left").join(apps, "n_proj", "left"), "master_lines")
+    ).drop("agencia")
+    claims = ver.latest_claim_event(t.claim_events).select("n_proj", F.col("n_doc").alias("ppi"), F.col("claim_date").alias("data_pedido"))
+    out = materialize(lines.join(claims, ["n_proj", "ppi"], "left").join(assess, "n_proj", "left")
+                      .join(apps, "n_proj", "left"), "master_lines")
     if check:
         chk.require_empty(chk.repeated_keys(out, LINE_KEY), "master line table repeats a line")
     return out

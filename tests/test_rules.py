@@ -246,3 +246,20 @@ def test_principal_activity_ties(spark):
                                    "codigo int, grupo int, nome_grupo string")
     got = [tuple(r) for r in appl.principal_activity(acts, groups).collect()]
     assert got == [(1, 12, "xyz", "industria")]
+
+
+def test_percentages_round_half_to_even_exactly(spark):
+    rows = [(1, 1, 23), (1, 2, 137), (2, 1, 1), (2, 4, 799)]
+    df = spark.createDataFrame(rows, "n_proj long, rubrica int, val_p1 int")
+    df = df.withColumns({f"val_{k}": F.lit(None).cast("int") for k in range(8)})
+    got = {r["n_proj"]: tuple(r)[1:] for r in appl.funding_mix(df).collect()}
+    assert got == {1: (14.38, 85.62, 0.0), 2: (0.12, 0.0, 99.88)}
+
+
+def test_presence_of_many_levels(spark):
+    rows = [(i % 3, f"c{i}", "0" if i % 2 else None) for i in range(1_500)] + [(9, None, "1")]
+    df = spark.createDataFrame(rows, "n_proj long, tipologia string, select string")
+    hit = F.col("select").isNotNull() & F.col("tipologia").isNotNull()
+    got = appl.level_presence(df, "n_proj", "tipologia", hit, "tipologia", "presente")
+    assert got.count() == 4 * 1_500
+    assert got.agg(F.sum("presente")).first()[0] == 750
