@@ -107,7 +107,7 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
     """(node, component) over all verified links between members of a bucket."""
     spark = members.sparkSession
     components = spark.createDataFrame([], "node long, component long")
-    links = compared = spark.createDataFrame([], "a long, b long")
+    links = spark.createDataFrame([], "a long, b long")
     turn = 0
     while True:
         ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
@@ -117,7 +117,7 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
         buckets = stage(placed.groupBy("band").agg(
             F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.max(F.struct("links", -F.col("node"))).alias("best"),
-        ).where(F.col("low") < F.col("high")).where(F.col("size") > (PIVOTS ** turn if turn else 0)), "open-buckets")
+        ).where(F.col("low") < F.col("high")), "open-buckets")
         if buckets.isEmpty():
             return components
         if turn == 1:
@@ -128,30 +128,28 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
                             .withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "open-members")
             placed = placed.drop("shared").join(members.select("node", "shared").distinct(), "node")
         pivots = stage(placed.join(buckets.select("band", "size", F.col("best.col2").alias("best")), "band").where(
-            _drawn(F.col("node"), F.col("size"), turn) | (F.col("node") == -F.col("best"))).drop("size", "best"), "pivots")
+            (_share(F.col("node")) * F.col("size") < PIVOTS ** (turn + 1)) | (F.col("size") <= PIVOTS) | (F.col("node") == -F.col("best"))).drop("size", "best"), "pivots")
         # a pair that shares several bands is compared in the first of them only
         first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
         pairs = placed.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(first).where(
             F.least("x.shared", "y.shared") * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.col("x.signature").alias("sig_a"), F.col("y.signature").alias("sig_b"))
-        likely = stage(pairs.mapInArrow(lambda b: _prune(b, similarity, miss), "a long, b long").distinct()
-                       .join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.union(likely)
+        likely = stage(pairs.mapInArrow(lambda b: _prune(b, similarity, miss), "a long, b long").distinct(), "pairs")
         links = stage(likely.join(full.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
                       .join(full.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
                       .mapInArrow(lambda b: _verify(b, similarity), "a long, b long"), "links")
         if not links.isEmpty():
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.union(links))
+        # every other member has met the pivots now
+        members = stage(members.join(pivots.select("band", "node"), ["band", "node"], "left_anti"), "members-left")
         turn += 1
 
 
-def _drawn(node: Column, size: Column, turn: int) -> Column:
-    """Whether this pass draws ``node`` as a pivot of a bucket: about 4, 12, 48 ... of each, all in the end."""
-    share = F.pmod(F.xxhash64(node), F.lit(1 << 30)) / float(1 << 30) * size
-    return (share >= (PIVOTS ** turn if turn else 0)) & (share < PIVOTS ** (turn + 1)) | (
-        (size <= PIVOTS) & F.lit(turn == 0))
+def _share(node: Column) -> Column:
+    """A fixed number from 0 to 1 that decides in which pass ``node`` becomes a pivot."""
+    return F.pmod(F.xxhash64(node), F.lit(1 << 30)) / float(1 << 30)
 
 
 @lru_cache
