@@ -66,15 +66,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _colliding(sketches: DataFrame, sets: DataFrame) -> DataFrame:
-    """(band, node, n, shared, signature, bands) of the distinct sets that share a band with another one."""
+    """(node, n, shared, signature, bands, open): the distinct sets that share a band with another one.
+
+    ``open`` lists the bands that a set shares, so that a set stays one row in every bucket.
+    """
     distinct = sketches.join(sets.select(F.col("first").alias("id"), "set_a", "set_b"),
                              ["id", "set_a", "set_b"], "left_semi")
     banded = distinct.select(F.col("id").alias("node"), F.explode("bands").alias("band"))
     shared = stage(banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                    .where("low < high").select("band"), "shared-bands")
-    return (banded.join(shared, "band")
-            .join(distinct.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"),
-                                  F.col("n_shingles").alias("shared"), "signature", "bands"), "node"))
+    opened = banded.join(shared, "band").groupBy("node").agg(F.collect_set("band").alias("open"))
+    return (distinct.select(F.col("id").alias("node"), F.col("n_shingles").alias("n"),
+                            F.col("n_shingles").alias("shared"), "signature", "bands", "set_a")
+            .join(opened, "node").dropDuplicates(["node", "set_a"]).drop("set_a"))
 
 
 def _marks(members: DataFrame) -> np.ndarray:
@@ -103,35 +107,37 @@ def _own_shingles(full: DataFrame, nodes: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.count("*").alias("own")))
 
 
-def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """(node, component) over all verified links between members of a bucket."""
-    spark = members.sparkSession
+def _link(nodes: DataFrame, full: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """(node, component) over all verified links between sets that share an open band."""
+    spark = nodes.sparkSession
     components = spark.createDataFrame([], "node long, component long")
     links = spark.createDataFrame([], "a long, b long")
     turn = 0
     while True:
         ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-        placed = (members.join(components, "node", "left").join(ends, "node", "left")
-                  .withColumns({"component": F.coalesce("component", "node"), "links": F.coalesce("links", F.lit(0))}))
+        nodes = stage(nodes.join(components, "node", "left").join(ends, "node", "left").withColumns(
+            {"component": F.coalesce("component", "node"), "links": F.coalesce("links", F.lit(0))}), "placed")
+        members = nodes.withColumn("band", F.explode("open")).drop("open")
         # the best linked member may be the text that the others were copied from
-        buckets = stage(placed.groupBy("band").agg(
+        buckets = stage(members.groupBy("band").agg(
             F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
             F.max(F.struct("links", -F.col("node"))).alias("best"),
-        ).where(F.col("low") < F.col("high")), "open-buckets")
+        ).where(F.col("low") < F.col("high")).select("band", "size", (-F.col("best.col2")).alias("best")), "open-buckets")
         if buckets.isEmpty():
             return components
         if turn == 1:
             # two sets can't have more in common than what each shares with any other
-            nodes = placed.join(buckets.select("band"), "band").select("node").distinct()
-            own = stage(_own_shingles(full, nodes), "own-shingles")
-            members = stage(members.join(nodes, "node", "left_semi").drop("shared").join(own, "node", "left")
-                            .withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "open-members")
-            placed = placed.drop("shared").join(members.select("node", "shared").distinct(), "node")
-        pivots = stage(placed.join(buckets.select("band", "size", F.col("best.col2").alias("best")), "band").where(
-            (_share(F.col("node")) * F.col("size") < PIVOTS ** (turn + 1)) | (F.col("size") <= PIVOTS) | (F.col("node") == -F.col("best"))).drop("size", "best"), "pivots")
+            own = _own_shingles(full, members.join(buckets, "band", "left_semi").select("node").distinct())
+            nodes = stage(nodes.join(own, "node", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
+                          .drop("own"), "shared-shingles")
+            members = nodes.withColumn("band", F.explode("open")).drop("open")
+        placed = members.join(buckets, "band")
+        is_pivot = ((_share(F.col("node")) * F.col("size") < PIVOTS ** (turn + 1)) | (F.col("size") <= PIVOTS)
+                    | (F.col("node") == F.col("best")))
+        pivots = stage(placed.where(is_pivot).drop("size", "best"), "pivots")
         # a pair that shares several bands is compared in the first of them only
         first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
-        pairs = placed.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(first).where(
+        pairs = members.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(first).where(
             F.least("x.shared", "y.shared") * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.col("x.signature").alias("sig_a"), F.col("y.signature").alias("sig_b"))
@@ -142,8 +148,9 @@ def _link(members: DataFrame, full: DataFrame, similarity: float, miss: float) -
         if not links.isEmpty():
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.union(links))
-        # every other member has met the pivots now
-        members = stage(members.join(pivots.select("band", "node"), ["band", "node"], "left_anti"), "members-left")
+        # every other member has met the pivots now, and a bucket in one component stays so
+        left = placed.where(~is_pivot).groupBy("node").agg(F.collect_set("band").alias("open"))
+        nodes = nodes.drop("open", "component", "links").join(left, "node")
         turn += 1
 
 
