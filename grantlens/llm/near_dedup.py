@@ -131,13 +131,14 @@ def _link(nodes: DataFrame, full: DataFrame, similarity: float, miss: float) ->
             nodes = stage(nodes.join(own, "node", "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
                           .drop("own"), "shared-shingles")
             members = nodes.withColumn("band", F.explode("open")).drop("open")
-        placed = members.join(buckets, "band")
         is_pivot = ((_share(F.col("node")) * F.col("size") < PIVOTS ** (turn + 1)) | (F.col("size") <= PIVOTS)
                     | (F.col("node") == F.col("best")))
-        pivots = stage(placed.where(is_pivot).drop("size", "best"), "pivots")
-        # a pair that shares several bands is compared in the first of them only
+        placed = members.join(buckets, "band").withColumn("is_pivot", is_pivot).drop("size", "best")
+        pivots = stage(placed.where("is_pivot"), "pivots")
+        # a pair that shares several bands is compared in the first of them only, and two pivots meet once
         first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")
-        pairs = members.alias("x").join(pivots.alias("y"), "band").where("x.component != y.component").where(first).where(
+        pairs = placed.alias("x").join(pivots.alias("y"), "band").where(
+            "x.component != y.component and (not x.is_pivot or x.node < y.node)").where(first).where(
             F.least("x.shared", "y.shared") * (1 + similarity) >= (F.col("x.n") + F.col("y.n")) * similarity - 1e-6).select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.col("x.signature").alias("sig_a"), F.col("y.signature").alias("sig_b"))
@@ -149,7 +150,7 @@ def _link(nodes: DataFrame, full: DataFrame, similarity: float, miss: float) ->
             known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
             components = connected_components(known.union(links))
         # every other member has met the pivots now, and a bucket in one component stays so
-        left = placed.where(~is_pivot).groupBy("node").agg(F.collect_set("band").alias("open"))
+        left = placed.where("not is_pivot").groupBy("node").agg(F.collect_set("band").alias("open"))
         nodes = nodes.drop("open", "component", "links").join(left, "node")
         turn += 1
 
