@@ -263,3 +263,9 @@ def test_presence_of_many_levels(spark):
     got = appl.level_presence(df, "n_proj", "tipologia", hit, "tipologia", "presente")
     assert got.count() == 4 * 1_500
     assert got.agg(F.sum("presente")).first()[0] == 750
+
+
+def test_completeness_of_an_empty_table(spark):
+    rows = prof.completeness_profile(spark.createDataFrame([], "a int, b string")).collect()
+    assert {(r.column_name, r.non_null, r.nulls, r.pct_non_null, r.pct_null, r.n_distinct) for r in rows} == {
+        ("a", 0, 0, None, None, 0), ("b", 0, 0, None, None, 0)}
