@@ -11,7 +11,7 @@ state: use the RocksDB state store provider for large state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +20,7 @@ from ..functions.dates import parse_mixed_date
 from ..functions.ids import canonical_tax_id
 from ..operators import versions as ver
 from ..sources.schemas import SCHEMAS
+from ..sources.storage import exists
 
 
 def _source(spark: SparkSession, table: str, source_dir: str, files_per_trigger: int) -> DataFrame:
@@ -104,62 +105,50 @@ def supplier_spend(spark: SparkSession, changelog: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current-lines upsert
 
-BUCKETS = 64
-
-
-def _bucket(col: str = "n_proj", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _stored_schema() -> T.StructType:
+    return T.StructType([*SCHEMAS["invoice_lines"].fields, T.StructField("batch_id", T.LongType())])
 
 
 def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of each project's current version, given its stored current rows and new rows.
+    """Rows of each project's current version, given its stored rows and new rows.
 
-    The stored rows are exactly the rows of each project's best version so far, so the
-    best version over ``stored + batch`` equals the best over every row delivered;
-    merging the same rows twice changes nothing.
+    The stored rows are those of each project's best version so far, so the best version
+    over ``stored + batch`` equals the best over every row delivered; merging the same
+    rows twice changes nothing. A closing review replaces the interim one even when its
+    version cannot be read, so such rows stay until a readable closing version arrives.
     """
-    return ver.current_rows(stored.unionByName(batch).dropDuplicates()).drop("version", "minor")
+    rows = stored.unionByName(batch).dropDuplicates()
+    current = ver.current_rows(rows).drop("version", "minor")
+    unreadable = rows.filter(F.col("fase") == ver.CLOSING).join(current.select("n_proj").distinct(), "n_proj", "left_anti")
+    return current.unionByName(unreadable.select(*current.columns))
 
 
-def upsert_batch(spark: SparkSession, table: str, staging: str, batch: DataFrame, batch_id: int,
-                 buckets: int = BUCKETS) -> None:
+def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of invoice lines into the stored table, replacing whole projects.
 
-    Only the hash buckets of the projects in the batch are read and rewritten. The
-    merged buckets are first written to a staging folder for this batch, then swapped in
-    with dynamic partition overwrite, so the table is never read and overwritten by the
-    same job.
+    The batch's projects are written, whole, to a partition of their own; a project's
+    rows are those of its latest batch. Only earlier batches are read and only this
+    batch's partition is replaced, so a batch can be redelivered, or repeated after a crash
+    at any point, and the write grows with the batch and not with the table.
     """
-    from ..sources import storage
-
-    b = batch.withColumn("bucket", _bucket(buckets=buckets))
-    touched = [r[0] for r in b.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    cols = [f.name for f in SCHEMAS["invoice_lines"].fields]
-    schema = b.select(*cols, "bucket").schema
-    if storage.exists(spark, table):
-        # Dynamic partition overwrite leaves no root marker; the folder itself says the table exists.
-        old = spark.read.schema(schema).parquet(table).filter(F.col("bucket").isin(touched)).select(*cols, "bucket")
+    columns = SCHEMAS["invoice_lines"].fieldNames()
+    new = batch.select(*columns)
+    if exists(spark, table):
+        earlier = spark.read.schema(_stored_schema()).parquet(table).filter(F.col("batch_id") < batch_id)
+        touched = earlier.join(new.select("n_proj").distinct(), "n_proj", "left_semi")
+        stored = latest_per_key(touched, ["n_proj"]).select(*columns)
     else:
-        old = spark.createDataFrame([], schema)
-    merged = merge_current(old.drop("bucket"), b.select(*cols)).withColumn("bucket", _bucket(buckets=buckets))
-    stage_path = f"{staging}/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(stage_path)
-    (
-        spark.read.parquet(stage_path).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-    )
+        stored = new.limit(0)
+    _changelog_writer(table)(merge_current(stored, new), batch_id)
 
 
 def current_lines_upsert_stream(spark: SparkSession, source_dir: str, checkpoint: str, table: str,
-                                staging: str, available_now: bool = True,
-                                files_per_trigger: int = 1) -> StreamingQuery:
+                                available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keep the current-lines table up to date as invoice-line batches land."""
     lines = _source(spark, "invoice_lines", source_dir, files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, table, staging, batch, batch_id)
+        upsert_batch(spark, table, batch, batch_id)
 
     q = lines.writeStream.foreachBatch(merge)
     return _run(q, checkpoint, available_now)
@@ -167,7 +156,5 @@ def current_lines_upsert_stream(spark: SparkSession, source_dir: str, checkpoint
 
 def current_lines(spark: SparkSession, table: str) -> DataFrame:
     """The stored table read as current valid lines."""
-    schema = T.StructType([*SCHEMAS["invoice_lines"].fields, T.StructField("bucket", T.IntegerType())])
-    cur = spark.read.schema(schema).parquet(table).drop("bucket")
-    cur = ver.current_rows(cur).filter(ver.is_valid_invoice()).dropDuplicates()
-    return cur.select(*ver.CURRENT_LINE_COLUMNS)
+    stored = latest_per_key(spark.read.schema(_stored_schema()).parquet(table), ["n_proj"])
+    return ver.current_invoice_lines(stored).select(*ver.CURRENT_LINE_COLUMNS)
