@@ -196,9 +196,8 @@ def repeated_pair_flag(spark: SparkSession, root: str) -> DataFrame:
 def invoice_features(spark: SparkSession, root: str) -> DataFrame:
     """One feature row per current valid line."""
     t = _t(spark, root)
-    return inv.invoice_features(
-        ver.current_invoice_lines(t.invoice_lines), t.invoice_lines, t.review_items, t.applications
-    )
+    current = lines_plan.materialize(ver.current_invoice_lines(t.invoice_lines), "current_lines")
+    return inv.invoice_features(current, t.invoice_lines, t.review_items, t.applications)
 
 
 # ---------------------------------------------------------------- applications

@@ -49,9 +49,22 @@ def supplier_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def line_group_stats(lines: DataFrame) -> DataFrame:
+def _with_supplier_figures(lines: DataFrame, figures: DataFrame) -> DataFrame:
+    """Add each line's supplier figures (null without a supplier).
+
+    Lines without a supplier match nothing: a key that no canonical ID can equal, as it starts
+    with a space, spreads them by project instead of sending them all to one task.
+    """
+    key = F.coalesce(F.col(SUPPLIER), F.concat(F.lit(" "), F.col("n_proj").cast("string")))
+    keyed = figures.withColumnRenamed(SUPPLIER, "_key")
+    return lines.withColumn("_key", key).join(keyed, "_key", "left").drop("_key")
+
+
+def line_group_stats(lines: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
     """Add line counts and spend totals of each line's groups.
 
+    ``suppliers`` holds the figures to add per supplier, by default ``supplier_totals``.
+
     Counts: ``num_rubricas_fornec`` (supplier), ``_proj`` (project, supplier), ``_ppi``
     (project, claim, supplier). Totals of ``desp_eleg`` with nulls as 0:
     ``total_desp_eleg_proj``, ``_ppi``, ``_fornec_proj``, ``_fornec_ppi``, ``_fornec``.
@@ -72,7 +85,7 @@ def line_group_stats(lines: DataFrame) -> DataFrame:
         "num_rubricas_fornec_proj": F.when(_all_set(SUPPLIER), F.count(F.lit(1)).over(w_sp)),
         "num_rubricas_fornec_ppi": F.when(_all_set("ppi", SUPPLIER), F.count(F.lit(1)).over(w_spp)),
     })
-    return df.join(supplier_totals(df), SUPPLIER, "left")
+    return _with_supplier_figures(df, supplier_totals(lines) if suppliers is None else suppliers)
 
 
 def spend_shares(stats: DataFrame) -> DataFrame:
@@ -300,15 +313,15 @@ def invoice_features(
     """One feature row per current valid line.
 
     Sample flags, supplier identity and origin, pair flags, supplier line counts and
-    reach, spend totals and shares, closing flag and expense group.
+    reach, spend totals and shares, closing flag and expense group. All figures of a
+    supplier are joined at once, so that a join partition of a large one can be split.
     """
     df = audit_sample_flags(with_supplier(lines))
     df = df.withColumns(supplier_origin_columns(F.col("doc_nif"), F.col("doc_pais")))
     df = df.withColumn("apresenta_fornecedor", F.col(SUPPLIER).isNotNull().cast("int"))
-    df = spend_shares(line_group_stats(df))
-    df = df.withColumn("fornc_so_fornece_este_proj", (F.col("projs_fornc_fornece") == 1).cast("int"))
     pairs = repeated_pair_flag(lines).select(SUPPLIER, "pares_fornc_dif_projs")
-    df = df.join(pairs, SUPPLIER, "left")
+    df = spend_shares(line_group_stats(df, supplier_totals(lines).join(pairs, SUPPLIER, "left")))
+    df = df.withColumn("fornc_so_fornece_este_proj", (F.col("projs_fornc_fornece") == 1).cast("int"))
     df = closing_flag(df, all_lines)
     df = invoice_enrichment(df, items, applications)
     return df

@@ -45,9 +45,10 @@ def one_row_per_project(df: DataFrame) -> DataFrame:
 def master_line_table(t: SourceTables, check: bool = True) -> DataFrame:
     """Current valid lines with line features, claim dates, approved assessment and application features.
 
-    Written as a stage table; the line key is then checked on the written table.
+    The current lines are computed once and written, as every feature reads them again. The
+    result is a stage table too; the line key is then checked on the written table.
     """
-    cur = ver.current_invoice_lines(t.invoice_lines)
+    cur = materialize(ver.current_invoice_lines(t.invoice_lines), "current_lines")
     lines = inv.invoice_features(cur, t.invoice_lines, t.review_items, t.applications)
     assess = ver.latest_assessment(t.assessments).select(
         "n_proj", F.col("n_doc").alias("versao_parecer"), "pontuacao", "crit_a", "crit_b", "crit_c", "crit_d",
