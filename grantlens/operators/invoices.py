@@ -126,13 +126,11 @@ def audit_sample_flags(lines: DataFrame) -> DataFrame:
     })
 
 
-def supplier_origin_columns(doc_nif: Column, doc_pais: Column) -> dict[str, Column]:
+def _supplier_origin_columns(canon: Column, valid: Column, doc_pais: Column) -> dict[str, Column]:
     """Country and tax-ID class of a supplier; foreignness comes from the country only."""
-    canon = canonical_tax_id(doc_nif)
     pais_set = strip_ws(doc_pais) != ""
     pt = F.when(doc_pais.isNull() | ~pais_set, F.lit(None).cast("int")).otherwise((doc_pais == "PT").cast("int"))
     foreign = 1 - pt
-    valid = tax_id_valid(canon)
     cols = {
         "fornec_pt": pt,
         "tipo_fornec_estrangeiro": foreign,
@@ -144,10 +142,20 @@ def supplier_origin_columns(doc_nif: Column, doc_pais: Column) -> dict[str, Colu
     return cols
 
 
+def with_supplier_origin(lines: DataFrame) -> DataFrame:
+    """Add the supplier's country and tax-ID flags.
+
+    The ID and its validity are columns before the flags use them, which keeps the
+    generated code small enough to compile.
+    """
+    df = with_supplier(lines).withColumn("_valid", tax_id_valid(SUPPLIER))
+    return df.withColumns(_supplier_origin_columns(F.col(SUPPLIER), F.col("_valid"), F.col("doc_pais"))).drop("_valid")
+
+
 def supplier_origin(lines: DataFrame) -> DataFrame:
     """Per distinct ``(doc_nif, doc_pais)`` of the lines: country and tax-ID flags."""
     pairs = lines.filter(F.col("doc_nif").isNotNull()).select("doc_nif", "doc_pais").distinct()
-    return pairs.withColumns(supplier_origin_columns(F.col("doc_nif"), F.col("doc_pais")))
+    return with_supplier_origin(pairs).drop(SUPPLIER)
 
 
 def closing_flag(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
@@ -316,8 +324,7 @@ def invoice_features(
     reach, spend totals and shares, closing flag and expense group. All figures of a
     supplier are joined at once, so that a join partition of a large one can be split.
     """
-    df = audit_sample_flags(with_supplier(lines))
-    df = df.withColumns(supplier_origin_columns(F.col("doc_nif"), F.col("doc_pais")))
+    df = with_supplier_origin(audit_sample_flags(lines))
     df = df.withColumn("apresenta_fornecedor", F.col(SUPPLIER).isNotNull().cast("int"))
     pairs = repeated_pair_flag(lines).select(SUPPLIER, "pares_fornc_dif_projs")
     df = spend_shares(line_group_stats(df, supplier_totals(lines).join(pairs, SUPPLIER, "left")))
