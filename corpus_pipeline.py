@@ -20,7 +20,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates; rows that repeat an id share its fate."""
-    extra = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
+    extra = near_dedup.near_duplicates(docs, similarity=jobs.COPY_SIMILARITY).where("not kept").select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 

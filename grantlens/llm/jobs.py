@@ -16,6 +16,8 @@ QUALITY_EXAMPLES = 8_000
 LANGUAGE_EXAMPLES = 8_000
 #: Scores from here on count as good.
 QUALITY_THRESHOLD = 0.3
+#: Texts of this similarity or more count as copies of each other in training data.
+COPY_SIMILARITY = 0.8
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import comb
+from math import ceil, comb, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ from grantlens.llm.components import connected_components
 from grantlens.llm.staging import stage
 from grantlens.llm.words import hash_words, mix, shingles, slices
 
-BANDS, ROWS = 20, 5
-HASHES = BANDS * ROWS
+#: Signature positions in a band.
+ROWS = 5
+#: Highest probability that a pair of just the wanted similarity shares no band.
+UNSEEN = 2e-5
 #: Signature positions that a comparison reads before each decision.
 BATCH = 20
 PIVOTS = 4
@@ -49,7 +51,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are not read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stage(texts.mapInArrow(lambda b: _sketch(b, shingle_words), _SKETCH), "sketches")
+    bands = band_count(similarity)
+    sketches = stage(texts.mapInArrow(lambda b: _sketch(b, shingle_words, bands), _SKETCH), "sketches")
     sets = stage(sketches.where("n_shingles > 0 and id is not null")
                  .groupBy("set_a", "set_b", "n_shingles").agg(F.min("id").alias("first")), "distinct-sets")
     members = stage(_colliding(sketches, sets), "buckets")
@@ -65,6 +68,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
+def band_count(similarity: float) -> int:
+    """Fewest bands, in whole batches, that leave a pair of this similarity unseen with UNSEEN or less."""
+    batch = BATCH // ROWS
+    if similarity >= 1:
+        return batch
+    return batch * ceil(log(UNSEEN) / log1p(-similarity ** ROWS) / batch)
+
+
 def _colliding(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, n, shared, signature, bands, open): the distinct sets that share a band with another one.
 
@@ -86,7 +97,8 @@ def _marks(members: DataFrame) -> np.ndarray:
 
     Ids may share a bit: that only writes a set too many.
     """
-    bit = F.pmod(F.col("node") * 0x9E3779B1, F.lit(MARKS))
+    # the remainder first, as the product with a large id would overflow
+    bit = F.pmod(F.pmod("node", F.lit(MARKS)) * 0x9E3779B1, F.lit(MARKS))
     words = members.select("node").distinct().select(F.floor(bit / 32).cast("int").alias("word"), (bit % 32).alias("bit"))
     table = words.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, cast(bit as int)))").alias("bits")).toArrow()
     marks = np.zeros(MARKS // 32, np.uint32)
@@ -161,24 +173,25 @@ def _share(node: Column) -> Column:
 
 
 @lru_cache
-def _factors() -> tuple[np.ndarray, np.ndarray]:
-    draw = np.random.default_rng(7).integers(0, 1 << 32, (2, HASHES), dtype=np.uint32)
+def _factors(hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    draw = np.random.default_rng(7).integers(0, 1 << 32, (2, hashes), dtype=np.uint32)
     return draw[0] | np.uint32(1), draw[1]
 
 
-def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    factors, terms = _factors()
+def _sketch(batches: Iterator[pa.RecordBatch], size: int, bands_each: int) -> Iterator[pa.RecordBatch]:
+    hashes = bands_each * ROWS
+    factors, terms = _factors(hashes)
     spread = mix(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in (part for whole in batches for part in slices(whole, "text")):
         runs, offsets = shingles(hash_words(batch["text"]), size)
         counts = np.diff(offsets)
         rows = np.flatnonzero(counts)
-        signatures = np.zeros((batch.num_rows, HASHES), np.uint32)
+        signatures = np.zeros((batch.num_rows, hashes), np.uint32)
         low = (runs >> np.uint64(32)).astype(np.uint32)
-        for k in range(HASHES if len(rows) else 0):
+        for k in range(hashes if len(rows) else 0):
             signatures[rows, k] = np.minimum.reduceat(low * factors[k] + terms[k], offsets[:-1][rows])
-        bands = (signatures.astype(np.uint64).reshape(-1, BANDS, ROWS) * spread).sum(2, dtype=np.uint64)
-        bands = mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        bands = (signatures.astype(np.uint64).reshape(-1, bands_each, ROWS) * spread).sum(2, dtype=np.uint64)
+        bands = mix(bands + np.arange(1, bands_each + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         keys = np.zeros((3, batch.num_rows), np.uint64)
         for i in rows:
             own = np.unique(runs[offsets[i]:offsets[i + 1]])
@@ -186,7 +199,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         short = np.ascontiguousarray(mix(signatures.astype(np.uint64)).astype(np.uint8))
         yield pa.RecordBatch.from_arrays([
             batch["id"], *(pa.array(k.view(np.int64)) for k in keys),
-            pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()),
+            pa.ListArray.from_arrays(np.arange(0, bands.size + 1, bands_each, dtype=np.int32), bands.view(np.int64).ravel()),
             pa.array([row.tobytes() for row in short], pa.binary()),
         ], ["id", "set_a", "set_b", "n_shingles", "bands", "signature"])
 
@@ -219,10 +232,11 @@ def _rows(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _prune(batches: Iterator[pa.RecordBatch], similarity: float, miss: float) -> Iterator[pa.RecordBatch]:
+    hashes = band_count(similarity) * ROWS
     for batch in batches:
-        a, b = _rows(batch["sig_a"], HASHES), _rows(batch["sig_b"], HASHES)
+        a, b = _rows(batch["sig_a"], hashes), _rows(batch["sig_b"], hashes)
         left, equal = np.arange(len(a)), np.zeros(len(a), np.int64)
-        for end in range(BATCH, HASHES + 1, BATCH):
+        for end in range(BATCH, hashes + 1, BATCH):
             equal[left] += (a[left, end - BATCH:end] == b[left, end - BATCH:end]).sum(1)
             left = left[equal[left] >= least_matches(end, similarity, miss)]
         yield batch.select(["a", "b"]).take(pa.array(left))

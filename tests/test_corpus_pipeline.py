@@ -1,0 +1,14 @@
+"""Stages of the corpus pipeline, on rows that the tests make up."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+
+
+def test_one_of_each_group_of_near_copies_stays(spark):
+    base = [f"w{i}" for i in range(104)]  # 100 shingles
+    near, far = list(base), list(base)
+    near[20] = near[70] = "x"  # 90 shingles in common of 110
+    far[20] = far[50] = far[80] = "y"  # 85 of 115
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(far))], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()} == {1, 3}
