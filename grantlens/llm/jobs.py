@@ -72,9 +72,15 @@ SEQUENCE_BYTES = 8_192
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Place documents in training sequences, equal texts and equal sources apart."""
-    measured = docs.select("doc_id", "source", F.octet_length("text").alias("length"),
-                           F.when(F.length("text") > 0, F.xxhash64("text")).alias("cluster"))
+    """Place documents in training sequences, near copies and equal sources apart."""
+    # rows without an id or with a repeated one have a cluster too; halved, as the smallest number has no negative
+    keyed = docs.select("doc_id", "source", "text", F.shiftright(F.xxhash64("doc_id", "text"), 1).alias("key"))
+    clusters = (near_dedup.near_duplicates(keyed, "key", similarity=COPY_SIMILARITY).where("n_shingles > 0")
+                .groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component")))
+    # texts without words have no component, but equal ones are copies as well
+    blank = F.when(F.length("text") > 0, F.xxhash64("text"))
+    measured = keyed.join(clusters, "key", "left").select(
+        "doc_id", "source", F.octet_length("text").alias("length"), F.coalesce("component", blank).alias("cluster"))
     return packing.pack(measured, "doc_id", "length", "source", "cluster", SEQUENCE_BYTES)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from grantlens.llm import decontamination, language_id, licenses, near_dedup, packing, quality, secrets
+from grantlens.llm import decontamination, jobs, language_id, licenses, near_dedup, packing, quality, secrets
 from grantlens.llm.words import NOT_ALPHANUMERIC, hash_words, shingles, slices
 
 SCHEMA = "doc_id long, text string, source string, id string, row string, label string"
@@ -199,6 +199,18 @@ def test_packing_keeps_sources_and_clusters_apart(spark):
     assert packing.pack(docs.limit(0), "doc_id", "n", "source", "cluster", 100).count() == 0
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    base = prose(5, 104)
+    texts = [" ".join([*base[:20 + i], "x", *base[21 + i:70], "y", *base[71:]]) for i in range(3)]
+    rows = [(None, texts[0], "a"), (None, texts[0], "b"), (7, texts[1], "c"), (7, texts[2], "d"), (8, " ", "e"), (9, " ", "f"),
+            (10, "other words", "g"), (11, None, "h"), (1 << 62, "", "i")]
+    found = jobs.packed(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    bins = {}
+    for r in found:
+        bins.setdefault(r["doc_id"], []).append(r["bin_id"])
+    assert len(found) == len(rows) and len({*bins[None], *bins[7]}) == 4 and bins[8] != bins[9]
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     none = np.array([-1, -1, -1, -1])
     bins, positions = packing.best_fit(np.array([70, 60, 30, 30]), np.array([0, 1, 0, -1]), none, 100)
