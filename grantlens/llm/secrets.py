@@ -1,9 +1,9 @@
 """Secrets in texts, told from copied examples by how many owners hold the same value.
 
 Patterns find candidates in each text. The hash of every candidate value is then counted over
-the whole corpus, by distinct repositories and distinct owners: a value that many owners hold
-is an example that people copy, while one that few hold and that looks random is probably a
-live credential. Everything runs as built-in column functions.
+the whole corpus, by distinct repositories and distinct owners: a value that many owners
+or very many repositories hold is an example that people copy, while one that few hold and that
+looks random is probably a live credential. Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ KINDS = [
 BASE = ("assign", "access", "hex")
 #: From so many owners on, a value counts as a copied example.
 COMMON_OWNERS = 3
+#: The same for repositories, whoever owns them; more, as one owner may use a live value in several.
+COMMON_REPOSITORIES = 10
 #: Distinct characters that a live-looking value has at least.
 VARIED = 8
 _SPAN = "struct<start:int,kind:int,end:int,value:bigint,varied:boolean>"
@@ -69,12 +71,12 @@ def _spans(text: Column, number: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, id_col: str, text_col: str, repo_col: str, owner_col: str,
-                 common_owners: int = COMMON_OWNERS) -> DataFrame:
+                 common_owners: int = COMMON_OWNERS, common_repositories: int = COMMON_REPOSITORIES) -> DataFrame:
     """(doc_id, spans, live) for every row: all secrets by place, and those that look live.
 
     A span has start, end (code points, end exclusive), kind (position in KINDS), the value's
     hash and whether its characters vary. Null and empty texts have no spans. Null
-    repositories or owners don't count; a value without any owner is in few hands. Rows with
+    repositories or owners don't count. Rows with
     null or repeated ids each keep a result of their own, and count as one repository if they
     name the same. Other columns are not read.
     """
@@ -86,7 +88,8 @@ def find_secrets(docs: DataFrame, id_col: str, text_col: str, repo_col: str, own
     values = found.where(F.size("spans") > 0).select("row", "repo", "owner", F.explode("spans").alias("span")).select(
         "row", "repo", "owner", F.col("span.value").alias("value"))
     # written, so that Spark can split the join below where one value is in very many texts
-    copied = stage(_ownership(values).where(F.col("owners") >= common_owners).select("value"), "copied-values")
+    copied = stage(_ownership(values).where(
+        (F.col("owners") >= common_owners) | (F.col("repositories") >= common_repositories)).select("value"), "copied-values")
     known = (values.select("row", "value").join(copied, "value")
              .groupBy("row").agg(F.collect_set("value").alias("copied")))
     live = F.filter("spans", lambda s: s["varied"] & ~F.coalesce(F.array_contains("copied", s["value"]), F.lit(False)))
@@ -94,10 +97,8 @@ def find_secrets(docs: DataFrame, id_col: str, text_col: str, repo_col: str, own
 
 
 def _ownership(values: DataFrame) -> DataFrame:
-    """(value, repositories, owners): in how many hands each value is. Each step combines before its shuffle."""
-    return (values.where("owner is not null").select("value", "owner", "repo").distinct()
-            .groupBy("value", "owner").agg(F.count("repo").alias("repositories"))
-            .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
+    """(value, repositories, owners): in how many hands each value is. Spark combines before each shuffle."""
+    return values.groupBy("value").agg(F.countDistinct("repo").alias("repositories"), F.countDistinct("owner").alias("owners"))
 
 
 def describe(spans: Column) -> Column:

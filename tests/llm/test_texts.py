@@ -92,6 +92,14 @@ def test_secrets_and_their_owners(spark):
     assert text.select(secrets.redact(F.col("text"), F.col("spans"))).first()[0] == "é𝒳 [secret]!' [secret]"
 
 
+def test_values_in_many_repositories_of_one_owner_are_examples(spark):
+    copied, reused = "AKIA" + "ABCDEFGH12345678", "AKIA" + "HGFEDCBA87654321"  # made up for the test
+    rows = [(i, copied, f"r{i}", "one" if i % 2 else None) for i in range(10)] + [(i, reused, f"r{i % 9}", "one") for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repo string, owner string")
+    found = secrets.find_secrets(docs, "doc_id", "text", "repo", "owner").where(F.size("live") > 0)
+    assert {r["doc_id"] for r in found.collect()} == set(range(20, 40))
+
+
 def test_quality_on_held_out_texts(spark):
     good = [(i, " ".join(prose(i, 60)) + ".") for i in range(120)]
     junk = [(1000 + i, "!! $$ ".join(prose(i, 60)).upper()) for i in range(60)]
