@@ -2,8 +2,9 @@
 
 Patterns find candidates in each text. The hash of every candidate value is then counted over
 the whole corpus, by distinct repositories and distinct owners: a value that many owners
-or very many repositories hold is an example that people copy, while one that few hold and that
-looks random is probably a live credential. Everything runs as built-in column functions.
+or very many repositories hold is an example that people copy, while one that few hold is
+probably a live credential if it was assigned to a password or the like, or looks random.
+Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -17,17 +18,21 @@ from grantlens.llm.staging import stage
 
 
 class Kind(NamedTuple):
-    """A pattern whose group ``value`` holds the secret, of ``least`` characters or more."""
+    """A pattern whose group ``value`` holds the secret, of ``least`` characters or more.
+
+    ``varied`` is how many distinct characters a live-looking value has at least.
+    """
 
     name: str
     pattern: str
     value: int = 0
     least: int = 1
+    varied: int = 8
 
 
-#: Spans that start together are listed in this order.
+#: Spans that start together are listed in this order. People choose short and plain passwords, so any assigned value may be live.
 KINDS = [
-    Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    Kind("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6, 1),
     Kind("access", r"AKIA[A-Z0-9]{16,}"),
     Kind("hex", r"(?<![0-9a-f])[0-9a-f]{24,}"),
     Kind("key_block", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,30}PRIVATE KEY-----)?"),
@@ -39,8 +44,6 @@ BASE = ("assign", "access", "hex")
 COMMON_OWNERS = 3
 #: The same for repositories, whoever owns them; more, as one owner may use a live value in several.
 COMMON_REPOSITORIES = 10
-#: Distinct characters that a live-looking value has at least.
-VARIED = 8
 _SPAN = "struct<start:int,kind:int,end:int,value:bigint,varied:boolean>"
 
 
@@ -60,7 +63,7 @@ def _spans(text: Column, number: int) -> Column:
         value = part["value"]
         span = F.struct(begin.alias("start"), F.lit(number).alias("kind"), end.alias("end"),
                         F.xxhash64(value).alias("value"),
-                        (F.size(F.array_distinct(F.split(value, ""))) >= VARIED).alias("varied"))
+                        (F.size(F.array_distinct(F.split(value, ""))) >= kind.varied).alias("varied"))
         return F.struct(end.alias("at"), F.when(F.length(value) >= kind.least, F.concat(done["found"], F.array(span)))
                         .otherwise(done["found"]).alias("found"))
 

@@ -100,6 +100,13 @@ def test_values_in_many_repositories_of_one_owner_are_examples(spark):
     assert {r["doc_id"] for r in found.collect()} == set(range(20, 40))
 
 
+def test_short_and_plain_passwords_can_be_live(spark):
+    # made up for the test
+    rows = [(1, "password=abc123"), (2, "password: aabbaabbaabb"), (3, "0" * 30), *((i, "password=changeme") for i in (4, 5, 6))]
+    found = secrets.find_secrets(documents(spark, rows), "doc_id", "text", "doc_id", "source").where(F.size("live") > 0)
+    assert {r["doc_id"] for r in found.collect()} == {1, 2}
+
+
 def test_quality_on_held_out_texts(spark):
     good = [(i, " ".join(prose(i, 60)) + ".") for i in range(120)]
     junk = [(1000 + i, "!! $$ ".join(prose(i, 60)).upper()) for i in range(60)]
