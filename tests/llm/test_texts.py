@@ -182,6 +182,32 @@ def test_license_notices(spark):
     assert next(r for r in found if r[0] == 1)[2:] == (1.0, 2, 2 + len(apache))
 
 
+def test_licences_that_differ_in_a_few_words_are_told_apart(spark):
+    clauses = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+        list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+    third = """ 3. Neither the name of the Institute nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission."""
+    warranty = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+        INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+    gnu = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as
+        published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    texts = [
+        ("BSD-2-Clause", clauses), ("BSD-2-Clause", clauses + warranty), ("BSD-3-Clause", clauses + third),
+        ("BSD-3-Clause", clauses + third + warranty),
+        *((name, gnu.format(what, kind, version)) for what in ("program", "library", "file") for name, kind, version in (
+            ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+            ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))),
+        ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
+        ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+        ("CC-BY-3.0", "Licensed under CC BY 3.0"), ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ]
+    found = licenses.find_licenses(documents(spark, [(i, text) for i, (_, text) in enumerate(texts)])).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_alignment_is_the_longest_common_subsequence():
     draw = np.random.default_rng(0)
     for _ in range(200):
