@@ -5,7 +5,8 @@ query. An item is retrieved for a passage if it scores at least a given share of
 own words would score. Three bounds of growing cost decide which items are scored at all: a
 passage's sum of its terms' greatest impacts in the index, the same per block of items, and the
 score itself. No item that reaches its threshold is lost. Whatever is retrieved is then verified:
-enough word triples of both the question and the answer must occur in the text.
+enough word triples of both the question and the answer must occur in the text. Of a short item,
+all words must occur in a row.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ STRIDE = PASSAGE // 2
 BLOCK = 16
 #: Most items in one broadcast index; more are searched in further passes.
 INDEX_ITEMS = 20_000
+#: Items of fewer words must occur as a whole.
 LEAST_WORDS = 8
 _K1, _B = 1.2, 0.75
 _CELLS = 1 << 21
@@ -51,6 +53,8 @@ class Index:
     block_threshold: np.ndarray
     #: word triples of each item's question and answer
     triples: tuple[tuple[np.ndarray, np.ndarray], ...]
+    #: word hashes of each short item, none for longer ones
+    short: tuple[np.ndarray, ...]
 
 
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +103,16 @@ def build_index(ids: list[int], texts: list[str], share: float) -> Index:
         np.asarray(ids, np.int64)[order], thresholds, terms,
         np.maximum.reduceat(block_bound, term_start[:-1]) if len(terms) else block_bound, term_start,
         (item // BLOCK)[block_start], block_bound, np.append(block_start, len(item)), item, impact, thresholds[::BLOCK],
-        tuple(_triples(texts[i]) for i in order))
+        tuple(_triples(texts[i]) for i in order),
+        tuple(words.hashes[words.offsets[i]:words.offsets[i + 1] if sizes[i] < LEAST_WORDS else words.offsets[i]] for i in order))
+
+
+def _in_a_row(run: np.ndarray, words: np.ndarray) -> bool:
+    """Whether ``run`` occurs in ``words`` without a gap."""
+    starts = np.arange(max(len(words) - len(run) + 1, 0))
+    for k, word in enumerate(run):
+        starts = starts[words[starts + k] == word]
+    return len(starts) > 0
 
 
 def _triples(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -152,8 +165,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """(doc_id, item_id, score, question_overlap, answer_overlap) of every document that holds an item.
 
     One row per document row and item, with the best passage's score. Case and punctuation don't
-    matter. Null texts and ids of items, and items of under LEAST_WORDS words, which ordinary
-    text may contain, are left out; repeated items give repeated rows. Null and empty
+    matter. An item of under LEAST_WORDS words is held only where all of them occur in a row.
+    Null texts and ids of items are left out; repeated items give repeated rows. Null and empty
     documents hold nothing. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -178,8 +191,6 @@ def _indexes(items: DataFrame, item_col: str, text_col: str, share: float) -> It
     parts = max(1, -(-2 * usable.count() // INDEX_ITEMS))
     for part in range(parts):
         own = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow().sort_by("item_id")
-        words = np.diff(hash_words(own["text"].combine_chunks(), NOT_ALPHANUMERIC).offsets) if len(own) else np.zeros(0)
-        own = own.filter(pa.array(words >= LEAST_WORDS))
         yield items.sparkSession.sparkContext.broadcast(
             build_index(own["item_id"].to_pylist(), own["text"].to_pylist(), share))
 
@@ -199,6 +210,10 @@ def _leaks(texts: pa.Array, index: Index, overlap: float) -> list[tuple[int, int
         if last != text:
             a, b = words.offsets[text], words.offsets[text + 1]
             last, triples = text, np.unique(shingles(Words(words.hashes[a:b], np.array([0, b - a]), words.starts[a:b]), 3)[0])
+        if len(index.short[item]):
+            if _in_a_row(index.short[item], words.hashes[a:b]):
+                rows.append((text, int(index.items[item]), score, 1.0, 1.0))
+            continue
         question, answer = (float(np.isin(x, triples).mean()) if len(x) else 1.0 for x in index.triples[item])
         if min(question, answer) >= overlap:
             rows.append((text, int(index.items[item]), score, question, answer))

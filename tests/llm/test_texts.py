@@ -146,13 +146,13 @@ def test_languages(spark):
 
 def test_benchmark_items_in_texts(spark):
     items = [(i, " ".join(prose(i, n)) + ". " + " ".join(prose(i + 90, 3)) + ".") for i, n in ((1, 12), (2, 60), (3, 150))]
-    table = spark.createDataFrame([*items, (4, None), (None, "x"), (5, "too short")], "item_id long, text string")
+    table = spark.createDataFrame([*items, (4, None), (None, "x"), (5, "too short"), (6, "?!")], "item_id long, text string")
     texts = [(10 * i, " ".join(prose(i + 500, 333)) + " " + t.upper().replace(". ", " ") + " " + " ".join(prose(i, 5))) for i, t in items]
-    texts += [(77, " ".join(prose(901, 2_000))), (78, None), (79, ""), (80, "too short"), (81, items[0][1][:20])]
+    texts += [(77, " ".join(prose(901, 2_000))), (78, None), (79, ""), (80, "Is it too short?"), (81, items[0][1][:20]), (82, "short, too")]
     found = decontamination.find_leaks(documents(spark, texts), table)
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10, 1), (20, 2), (30, 3)}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(10, 1), (20, 2), (30, 3), (80, 5)}
     clean = decontamination.without_leaks(documents(spark, texts), table)
-    assert {r["doc_id"] for r in clean.collect()} == {77, 78, 79, 80, 81}
+    assert {r["doc_id"] for r in clean.collect()} == {77, 78, 79, 81, 82}
     assert decontamination.find_leaks(documents(spark, texts), table.limit(0)).count() == 0
 
 
