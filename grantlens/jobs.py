@@ -27,7 +27,7 @@ from .plans import lines as lines_plan
 from .sources.schemas import SCHEMAS, SOURCE_TABLES
 from .sources.sinks import persist_stage, write_partitioned_replace
 from .sources.storage import new_run_dir
-from .sources.tables import SourceTables
+from .sources.tables import SourceTables, table_path
 
 LINE_KEY = ["n_proj", "n_doc", "n_linha"]
 
@@ -216,6 +216,19 @@ def activity_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def export_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Per project with export sales before it began, whether these sum above zero."""
+    return appl.export_flag(spark.read.parquet(table_path(root, "export_sales")))
+
+
+def region_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Each application with the regions of its investment and head office."""
+    regions = spark.read.parquet(table_path(root, "regions"))
+    return appl.region_lookup(_t(spark, root).applications, regions).select(
+        "n_proj", "promotor_concelho_d", "regiao_investimento", "resumo_concelho_d", "regiao_sede"
+    )
+
+
 def principal_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per project, the principal activity group and whether it is industry or services."""
     t = _t(spark, root)
