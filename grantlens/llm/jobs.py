@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlens.llm import chat, decontamination, language_id, licenses, near_dedup, packing, quality, secrets, token_files, top_k
+from grantlens.llm import (
+    chat,
+    decontamination,
+    language_id,
+    lexical_search,
+    licenses,
+    near_dedup,
+    packing,
+    periodic_runs,
+    personal_data,
+    quality,
+    secrets,
+    token_files,
+    top_k,
+)
 from grantlens.llm.samples import bounded_sample, remainder
 from grantlens.llm.staging import stage
 
@@ -113,3 +127,31 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices in every document, with their coverage and span."""
     return licenses.find_licenses(read(spark, root, "documents"))
+
+
+def periodic_run_digest(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all and of the text without repeats."""
+    runs = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *(r[c].cast("string") for c in ("start", "length", "period"))), F.lit("\n")))
+    return runs.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical_search.search(read(spark, root, "documents"), read(spark, root, "benchmark"), 10)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts and places by kind."""
+    found = personal_data.find_personal_data(read(spark, root, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS)]
+    base = F.filter("spans", lambda s: s["kind"] < len(personal_data.KINDS))
+    return found.select("doc_id", *counts, F.sha2(personal_data.describe(base), 256).alias("base_sha256"),
+                        personal_data.describe(F.col("spans")).alias("spans"))
