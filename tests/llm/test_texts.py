@@ -66,6 +66,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == components(texts)
 
 
+@pytest.mark.parametrize("similarity", [0.85, 0.8])
+def test_groups_that_one_hub_does_not_hold_together(spark, monkeypatch, similarity):
+    monkeypatch.setattr(near_dedup, "FEW", 1)  # so that small groups take every pass that large ones do
+    monkeypatch.setattr(near_dedup, "PIVOTS", 2)
+    draw, base = random.Random(9), prose(2, 130)
+    texts, chain = [], list(base)
+    for i in range(14):  # each close to the one before, the last far from the first
+        chain[3 + 9 * i] = f"c{i}"
+        texts.append((i + 20, " ".join(chain)))
+    for i in range(100, 140):  # copies with few to many changes of their own, and a few shared ones
+        copy = list(base)
+        for k in range(draw.randint(1, 9)):
+            copy[draw.randrange(130)] = f"w{i % 7 if k == 0 else i}"
+        texts.append((i, " ".join(copy)))
+    found = near_dedup.near_duplicates(documents(spark, texts), similarity=similarity)
+    assert {tuple(r) for r in found.collect()} == components(texts, round(100 * similarity))
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
     rows = near_dedup.near_duplicates(documents(spark, [(None, "a b"), (1, "a b"), (1, "a b")])).collect()
