@@ -86,16 +86,20 @@ SEQUENCE_BYTES = 8_192
 
 
 def packed(docs: DataFrame) -> DataFrame:
-    """Place documents in training sequences, near copies and equal sources apart."""
+    """Place documents in training sequences, near copies and equal sources apart.
+
+    Returns what ``packing.pack`` does, with lengths in bytes. Null and empty texts take no room, very long
+    ones are cut. Rows with null or repeated ids are placed like others, copies of one text never together.
+    """
     # rows without an id or with a repeated one have a cluster too; halved, as the smallest number has no negative
-    keyed = docs.select("doc_id", "source", "text", F.shiftright(F.xxhash64("doc_id", "text"), 1).alias("key"))
+    keyed = docs.withColumn("key", F.shiftright(F.xxhash64("doc_id", "text"), 1))
     clusters = (near_dedup.near_duplicates(keyed, "key", similarity=COPY_SIMILARITY).where("n_shingles > 0")
                 .groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("component")))
-    # texts without words have no component, but equal ones are copies as well
-    blank = F.when(F.length("text") > 0, F.xxhash64("text"))
-    measured = keyed.join(clusters, "key", "left").select(
-        "doc_id", "source", F.octet_length("text").alias("length"), F.coalesce("component", blank).alias("cluster"))
-    return packing.pack(measured, "doc_id", "length", "source", "cluster", SEQUENCE_BYTES)
+    # texts without words have no component, but equal ones are copies as well; only lengths and hashes are shuffled
+    measured = keyed.select("doc_id", "source", "key", F.octet_length("text").alias("length"),
+                            F.when(F.length("text") > 0, F.xxhash64("text")).alias("same"))
+    placed = measured.join(clusters, "key", "left").withColumn("cluster", F.coalesce("component", "same"))
+    return packing.pack(placed, "doc_id", "length", "source", "cluster", SEQUENCE_BYTES)
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
