@@ -123,3 +123,21 @@ def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
 
     rest = F.aggregate(spans, start, cut)
     return F.when(F.size(spans) > 0, F.concat(rest["done"], F.substring(text, rest["at"] + 1, F.length(text)))).otherwise(text)
+
+
+def mask_live(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id", owner_col: str = "source",
+              length_col: str = "n_chars") -> DataFrame:
+    """``docs`` with live-looking secrets masked and ``length_col``, where there is one, set to the new length.
+
+    Examples that many hold stay. Every row and column is returned; rows without a live secret
+    are unchanged, null and empty texts among them. Rows that repeat both id and text are masked alike.
+    """
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("key", F.xxhash64(f"doc.{id_col}", f"doc.{text_col}"))
+    parts = rows.select("key", *(F.col(f"doc.{c}").alias(name) for c, name in ((text_col, "text"), (repo_col, "repo"), (owner_col, "owner"))))
+    found = find_secrets(parts, "key", "text", "repo", "owner")
+    live = found.where(F.size("live") > 0).select(F.col("doc_id").alias("key"), "live").dropDuplicates(["key"])
+    masked = redact(F.col(f"doc.{text_col}"), F.col("live"))
+    new = {text_col: masked, length_col: F.length(masked).cast("long")}
+    return rows.join(live, "key", "left").select(*(
+        F.when(F.col("live").isNotNull(), new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c)
+        for c in docs.columns))
