@@ -6,43 +6,41 @@ Each stage reads the table that the one before has written. ``run`` applies them
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantlens.llm import decontamination, jobs, near_dedup, quality, secrets
 from grantlens.llm.staging import stage
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Null, empty and very long texts are scored like others; equal texts share their fate.
+    """
     model = jobs.quality_model(docs, jobs.read(spark, sf_dir, "labels"))
     return quality.keep_good(docs, model, jobs.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; rows that repeat an id share its fate."""
-    extra = near_dedup.near_duplicates(docs, similarity=jobs.COPY_SIMILARITY).where("not kept").select("doc_id")
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Null and empty texts are nobody's copies and stay, as do rows without an id; rows that repeat an id share its fate.
+    """
+    extra = near_dedup.near_duplicates(docs, similarity=jobs.COPY_SIMILARITY).where("not kept").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item. Null and empty texts hold none and stay, as do all repeated rows of the others."""
     return decontamination.without_leaks(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask live-looking secrets; examples that many sources share stay."""
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("key", F.xxhash64("doc.doc_id", "doc.text"))
-    found = secrets.find_secrets(rows.select("key", "doc.text", "doc.doc_id", "doc.source"), "key", "text", "doc_id", "source")
-    live = found.where(F.size("live") > 0).select(F.col("doc_id").alias("key"), "live").dropDuplicates(["key"])
-    masked = secrets.redact(F.col("doc.text"), F.col("live"))
-    new = {"text": masked, "n_chars": F.length(masked).cast("long")}
-    return rows.join(live, "key", "left").select(*(
-        F.when(F.col("live").isNotNull(), new[c]).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c)
-        for c in docs.columns))
+    """Mask live-looking secrets; examples that many sources share stay. No row goes, whatever its text or id."""
+    return secrets.mask_live(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the remaining documents in training sequences."""
+    """Place the remaining documents in training sequences: a row for each piece, for null and empty texts one of length 0."""
     return jobs.packed(docs)
 
 
