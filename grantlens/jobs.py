@@ -18,6 +18,7 @@ from .operators import cleaning as cln
 from .operators import financials as fin
 from .operators import invoices as inv
 from .operators import models
+from .operators import portfolio
 from .operators import preparation as prep
 from .operators import profiling as prof
 from .operators import relationships as rel
@@ -395,6 +396,44 @@ def supplier_is_consultant(spark: SparkSession, root: str) -> DataFrame:
     return out.select(*LINE_KEY, "fornc_e_consult_proj")
 
 
+# ---------------------------------------------------------------- figures across projects
+
+def linked_projects(spark: SparkSession, root: str) -> DataFrame:
+    """Every project with its group of projects linked by shared applicants or shareholders."""
+    t = _t(spark, root)
+    return portfolio.linked_projects(t.applications, t.shareholders, ver.current_invoice_lines(t.invoice_lines))
+
+
+def supplier_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """Per current line, what was known of its supplier's other lines when it was claimed."""
+    return portfolio.supplier_track_record(_dated_lines(spark, root))
+
+
+def review_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines that each review version added, removed or decided differently."""
+    return portfolio.review_changes(_t(spark, root).invoice_lines)
+
+
+def investment_execution(spark: SparkSession, root: str) -> DataFrame:
+    """Per project, claimed and accepted spend against the approved investment."""
+    return portfolio.investment_execution(spark.read.parquet(table_path(root, "review_headers")), _current(spark, root))
+
+
+def double_claimed_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier invoices that are claimed in more than one project."""
+    return portfolio.double_claimed_invoices(_current(spark, root), spark.read.parquet(table_path(root, "line_documents")))
+
+
+def spend_report(spark: SparkSession, root: str) -> DataFrame:
+    """Spend by agency, region and application year, with subtotals and a grand total."""
+    return portfolio.spend_report(_current(spark, root), _t(spark, root).applications, spark.read.parquet(table_path(root, "regions")))
+
+
+def audit_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Audit sample of the current lines, drawn in proportion to what they claim."""
+    return portfolio.audit_selection(_current(spark, root))
+
+
 # ---------------------------------------------------------------- repairs
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-from grantlens.sources.schemas import SOURCE_TABLES
-
 
 def duck_connection(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SOURCE_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(root, "*.parquet")):
+        name = os.path.basename(path).removesuffix(".parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

@@ -16,6 +16,7 @@ from grantlens.operators import (
     cleaning_sql,
     financials_sql,
     invoices_sql,
+    portfolio_sql,
     preparation_sql,
     relationships_sql,
     versions_sql,
@@ -96,6 +97,13 @@ CASES = [
     ("value_frequencies", preparation_sql.VALUE_FREQUENCIES_SQL),
     ("frequency_extremes", preparation_sql.FREQUENCY_EXTREMES_SQL),
     ("pruning_report", preparation_sql.PRUNING_REPORT_SQL),
+    ("linked_projects", portfolio_sql.LINKED_PROJECTS_SQL),
+    ("supplier_track_record", portfolio_sql.SUPPLIER_TRACK_RECORD_SQL),
+    ("review_changes", portfolio_sql.REVIEW_CHANGES_SQL),
+    ("investment_execution", portfolio_sql.INVESTMENT_EXECUTION_SQL),
+    ("double_claimed_invoices", portfolio_sql.DOUBLE_CLAIMED_INVOICES_SQL),
+    ("spend_report", portfolio_sql.SPEND_REPORT_SQL),
+    ("audit_selection", portfolio_sql.AUDIT_SELECTION_SQL),
 ]
 
 
