@@ -7,6 +7,8 @@ Jobs that must persist a stage write it under the shared folder named by
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,9 +27,10 @@ from .operators import relationships as rel
 from .operators import versions as ver
 from .plans import datasets
 from .plans import lines as lines_plan
+from .sources.extracts import read_claim_events
 from .sources.schemas import SCHEMAS, SOURCE_TABLES
-from .sources.sinks import persist_stage, write_partitioned_replace
-from .sources.storage import new_run_dir
+from .sources.sinks import persist_stage, write_partitioned_replace, write_stage
+from .sources.storage import new_run_dir, report_dir
 from .sources.tables import SourceTables, table_path
 
 LINE_KEY = ["n_proj", "n_doc", "n_linha"]
@@ -607,8 +610,24 @@ def _attach_text(lines: DataFrame, features: DataFrame) -> DataFrame:
     return lines.join(features.select("n_proj", *TEXT_FEATURES), "n_proj", "left")
 
 
+def claim_extracts_ingest(spark: SparkSession, extracts: str) -> DataFrame:
+    """Both agencies' claim-event extracts in the folder tree ``extracts``, written as one table.
+
+    Files in no known layout are skipped and listed in a table beside it.
+    """
+    events, skipped = read_claim_events(spark, extracts)
+    base = new_run_dir(spark, "claim_extracts_ingest")
+    write_stage(skipped, f"{base}/skipped")
+    return persist_stage(events, f"{base}/events")
+
+
 # ---------------------------------------------------------------- checks
 
+def require_unique_key(spark: SparkSession, root: str) -> None:
+    """Stop with an error that names examples if any invoice-line key occurs more than once."""
+    chk.require_empty(check_unique_key(spark, root), "repeated invoice-line keys")
+
+
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
     """Invoice-line keys (project, stage, version, line) that occur more than once."""
     return chk.repeated_keys(_t(spark, root).invoice_lines, ["n_proj", "fase", "n_doc", "n_linha"])
@@ -670,20 +689,19 @@ def frequency_extremes(spark: SparkSession, root: str) -> DataFrame:
 
 def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Profile of every invoice-line column, written as a table."""
-    d = prof.data_dictionary(_t(spark, root).invoice_lines)
+    d = prof.data_dictionary({"invoice_lines": _t(spark, root).invoice_lines}).drop("table_name")
     return persist_stage(d, new_run_dir(spark, "data_dictionary"))
 
 
-def source_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
-    """The data dictionary of every source table, stored partitioned by table."""
-    t = _t(spark, root)
-    path = new_run_dir(spark, "source_data_dictionary")
-    for name in SOURCE_TABLES:
-        d = prof.data_dictionary(t.get(name)).withColumn("table_name", F.lit(name))
-        write_partitioned_replace(d, path, ["table_name"])
-    cols = ["table_name", "column_name", "data_type", "non_null", "pct_null", "n_distinct", "mean", "std",
-            "min", "max", "p50", "top_value", "top_n"]
-    return spark.read.parquet(path).select(*cols)
+def source_data_dictionary(spark: SparkSession, root: str, refresh: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+    """The data dictionary of every source table, kept in one place for each ``root`` and partitioned by table.
+
+    Only the tables named in ``refresh`` are profiled anew; the others' partitions stay untouched.
+    """
+    t, path = _t(spark, root), report_dir(spark, "source_data_dictionary", root)
+    found = prof.data_dictionary({name: t.get(name) for name in refresh})
+    write_partitioned_replace(found, path, ["table_name"])
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
 
 
 def pruning_report(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,6 +33,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/grantlens/{job}/{uuid.uuid4().hex}"
 
 
+def report_dir(spark: SparkSession, report: str, root: str) -> str:
+    """The folder of a report that is kept and refreshed, one for each folder of source tables."""
+    return f"{shared_dir(spark)}/grantlens/reports/{report}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, through Hadoop's file system so any scheme works."""
     jvm = spark._jvm
