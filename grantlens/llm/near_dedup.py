@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlens.llm.components import connected_components
 from grantlens.llm.staging import stage
 from grantlens.llm.words import hash_words, mix, shingles, slices
+from grantlens.operators.graphs import connected_components
 
 #: Signature positions in a band.
 ROWS = 5
