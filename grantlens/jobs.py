@@ -119,15 +119,21 @@ def first_per_key(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- line features
 
+def _line_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and totals of each current line's groups; the lines are selected once and written."""
+    current = _current(spark, root).select(*LINE_KEY, "ppi", inv.SUPPLIER, "desp_eleg")
+    return inv.line_group_stats(lines_plan.materialize(current, "spend_lines"))
+
+
 def supplier_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per current line, its supplier's line counts overall, in the project and in the claim."""
-    s = inv.line_group_stats(_current(spark, root))
+    s = _line_figures(spark, root)
     return s.select(*LINE_KEY, "num_rubricas_fornec", "num_rubricas_fornec_proj", "num_rubricas_fornec_ppi")
 
 
 def spend_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per current line, claimed totals of its project, claim, supplier and their combinations."""
-    s = inv.line_group_stats(_current(spark, root))
+    s = _line_figures(spark, root)
     return s.select(
         *LINE_KEY, "total_desp_eleg_proj", "total_desp_eleg_ppi", "total_desp_eleg_fornec_proj",
         "total_desp_eleg_fornec_ppi", "total_desp_eleg_fornec",
@@ -136,7 +142,7 @@ def spend_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_shares(spark: SparkSession, root: str) -> DataFrame:
     """Per current line, supplier shares of project and claim spend and line share of claim spend."""
-    s = inv.spend_shares(inv.line_group_stats(_current(spark, root)))
+    s = inv.spend_shares(_line_figures(spark, root))
     return s.select(*LINE_KEY, "contrib_fornec_proj", "contrib_fornec_ppi", "contrib_linha_ppi")
 
 

@@ -1,11 +1,8 @@
 """Line-level features of the current valid invoice lines.
 
-Grains prefixed by the project (project; project and claim; project and supplier;
-project, claim and supplier) are computed with windows that all share one hash
-partitioning on ``n_proj``, so they add local sorts but no shuffle. Supplier-wide
-figures are never windowed: a single supplier can hold a large share of all lines, so
-they are aggregated (combined map-side) and joined back, where adaptive execution
-broadcasts the small side or splits the skewed partition.
+Counts and totals are summed once per project, claim and supplier. Coarser figures come from
+these sums, and all are joined back to the lines at once. So no window runs over lines, and
+neither a very large project nor a supplier with a large share of all lines has to fit into a task.
 """
 
 from __future__ import annotations
@@ -15,11 +12,15 @@ from pyspark.sql import functions as F
 
 from ..functions.ids import tax_id_class_flag, tax_id_valid
 from ..functions.ids import canonical_tax_id, strip_ws
+from ..sources.sinks import persist_stage
+from ..sources.storage import new_run_dir
 from .agency import expense_group, project_agency
 from .versions import CLOSING, closing_projects, current_rows
 
 LINE_KEY = ("n_proj", "n_doc", "n_linha")
 SUPPLIER = "supplier_nif"
+# Up to so many suppliers, a project's pairs are formed.
+PAIRED_SUPPLIERS = 64
 
 
 def _all_set(*cols: str) -> Column:
@@ -72,20 +73,28 @@ def line_group_stats(lines: DataFrame, suppliers: DataFrame | None = None) -> Da
     ``projs_fornc_fornece``.
     """
     df = with_supplier(lines)
-    w_proj = Window.partitionBy("n_proj")
-    w_ppi = Window.partitionBy("n_proj", "ppi")
-    w_sp = Window.partitionBy("n_proj", SUPPLIER)
-    w_spp = Window.partitionBy("n_proj", "ppi", SUPPLIER)
-    spend = _spend()
-    df = df.withColumns({
-        "total_desp_eleg_proj": F.sum(spend).over(w_proj),
-        "total_desp_eleg_ppi": F.when(_all_set("ppi"), F.sum(spend).over(w_ppi)),
-        "total_desp_eleg_fornec_proj": F.when(_all_set(SUPPLIER), F.sum(spend).over(w_sp)),
-        "total_desp_eleg_fornec_ppi": F.when(_all_set("ppi", SUPPLIER), F.sum(spend).over(w_spp)),
-        "num_rubricas_fornec_proj": F.when(_all_set(SUPPLIER), F.count(F.lit(1)).over(w_sp)),
-        "num_rubricas_fornec_ppi": F.when(_all_set("ppi", SUPPLIER), F.count(F.lit(1)).over(w_spp)),
-    })
-    return _with_supplier_figures(df, supplier_totals(lines) if suppliers is None else suppliers)
+    sums = df.groupBy("n_proj", "ppi", SUPPLIER).agg(F.count(F.lit(1)).alias("_lines"), F.sum(_spend()).alias("_spend"))
+    if suppliers is None:
+        suppliers = sums.filter(F.col(SUPPLIER).isNotNull()).groupBy(SUPPLIER).agg(
+            F.sum("_lines").alias("num_rubricas_fornec"), F.sum("_spend").cast("decimal(28,2)").alias("total_desp_eleg_fornec"),
+            F.count_distinct("n_proj").alias("projs_fornc_fornece"))
+
+    def total(*group: str) -> Column:
+        return F.sum("_spend").over(Window.partitionBy("n_proj", *group)).cast("decimal(28,2)")
+
+    figures = _with_supplier_figures(sums.withColumns({
+        "total_desp_eleg_proj": total(),
+        "total_desp_eleg_ppi": F.when(_all_set("ppi"), total("ppi")),
+        "total_desp_eleg_fornec_proj": F.when(_all_set(SUPPLIER), total(SUPPLIER)),
+        "total_desp_eleg_fornec_ppi": F.when(_all_set("ppi", SUPPLIER), F.col("_spend")),
+        "num_rubricas_fornec_proj": F.when(_all_set(SUPPLIER), F.sum("_lines").over(Window.partitionBy("n_proj", SUPPLIER))),
+        "num_rubricas_fornec_ppi": F.when(_all_set("ppi", SUPPLIER), F.col("_lines")),
+    }), suppliers).drop("_lines", "_spend")
+    keys = {"n_proj": "_of_proj", "ppi": "_of_ppi", SUPPLIER: "_of_supplier"}
+    same = F.lit(True)
+    for c, own in keys.items():
+        same &= F.col(c).eqNullSafe(F.col(own))
+    return df.join(figures.withColumnsRenamed(keys), same).drop(*keys.values())
 
 
 def spend_shares(stats: DataFrame) -> DataFrame:
@@ -219,27 +228,36 @@ def supplier_pairs(lines: DataFrame) -> DataFrame:
 def repeated_pair_flag(lines: DataFrame) -> DataFrame:
     """Per supplier: does any partner share more than one project? does its first partner?
 
-    ``pares_fornc_dif_projs``: a supplier seen in a single project cannot share two
-    projects with anyone, so the pair join runs only over suppliers with two or more
-    projects. ``first_partner_flag``: the lowest-sorting partner is found per project
-    from the project's two smallest suppliers, then only that one pair is counted, so
-    no pairs are formed for it.
+    ``pares_fornc_dif_projs``: only suppliers of two or more projects can share two with anyone.
+    Pairs of them are formed in projects with few suppliers. In a large project it is the other
+    way round: two of its suppliers share a second project exactly when that project has two
+    suppliers in common with it, so these are counted per other project. ``first_partner_flag``:
+    the lowest-sorting partner is found per project from the project's two smallest suppliers,
+    then only that one pair is counted, so no pairs are formed for it.
     """
-    e = supplier_edges(lines)
+    e = persist_stage(supplier_edges(lines), new_run_dir(lines.sparkSession, "supplier_edges"))
     reach = e.groupBy(SUPPLIER).agg(F.count(F.lit(1)).alias("_np"))
     multi = e.join(reach.filter(F.col("_np") > 1).select(SUPPLIER), SUPPLIER)
-    a = multi.select("n_proj", F.col(SUPPLIER).alias("a"))
-    b = multi.select("n_proj", F.col(SUPPLIER).alias("b"))
-    repeated = (
-        a.join(b, "n_proj")
+    sizes = multi.groupBy("n_proj").agg(F.count(F.lit(1)).alias("_size"))
+    small = multi.join(sizes.filter(F.col("_size") <= PAIRED_SUPPLIERS).select("n_proj"), "n_proj")
+    pairs = (
+        small.select("n_proj", F.col(SUPPLIER).alias("a"))
+        .join(small.select("n_proj", F.col(SUPPLIER).alias("b")), "n_proj")
         .filter(F.col("a") < F.col("b"))
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") > 1)
     )
+    large = multi.join(sizes.filter(F.col("_size") > PAIRED_SUPPLIERS).select("n_proj"), "n_proj")
+    common = (
+        large.withColumnRenamed("n_proj", "_large")
+        .join(multi, SUPPLIER)
+        .filter(F.col("_large") != F.col("n_proj"))
+    )
+    twice = common.groupBy("_large", "n_proj").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
     flagged = (
-        repeated.select(F.col("a").alias(SUPPLIER))
-        .unionByName(repeated.select(F.col("b").alias(SUPPLIER)))
+        pairs.select(F.explode(F.array("a", "b")).alias(SUPPLIER))
+        .union(common.join(twice, ["_large", "n_proj"]).select(SUPPLIER))
         .distinct()
         .withColumn("pares_fornc_dif_projs", F.lit(1))
     )

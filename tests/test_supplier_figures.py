@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 from grantlens.operators import invoices as inv
@@ -28,3 +29,18 @@ def test_dominant_supplier_and_lines_without_one(spark):
     for n in (901, 902):
         assert [got[n][f] for f in figures] == [None] * len(figures)
     assert got[901]["total_desp_eleg_proj"] == Decimal(212)
+
+
+def test_pairs_in_large_and_small_projects(spark, monkeypatch):
+    draw = random.Random(5)
+    suppliers = {p: draw.sample(range(60), draw.choice([1, 2, 3, 12])) for p in range(25)}
+    lines = spark.createDataFrame([(p, f"s{s:02}") for p, own in suppliers.items() for s in own] + [(1, None)], "n_proj long, supplier_nif string")
+    shared = {(a, b): sum({a, b} <= set(own) for own in suppliers.values()) for a in range(60) for b in range(60) if a != b}
+    known = {s for own in suppliers.values() for s in own}
+    wanted = set()
+    for s in known:
+        partners = [b for b in range(60) if b != s and shared[s, b]]
+        wanted.add((f"s{s:02}", int(any(shared[s, b] > 1 for b in partners)), int(bool(partners) and shared[s, min(partners)] > 1)))
+    for limit in (0, 5, 64):
+        monkeypatch.setattr(inv, "PAIRED_SUPPLIERS", limit)
+        assert {tuple(r) for r in inv.repeated_pair_flag(lines).collect()} == wanted
