@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import parse_mixed_date
-from .functions.ids import tax_id_valid
+from .functions.ids import canonical_tax_id, tax_id_valid
 from .operators import applications as appl
 from .operators import checks as chk
 from .operators import cleaning as cln
+from .operators import feature_checks
 from .operators import financials as fin
 from .operators import invoices as inv
 from .operators import models
@@ -29,7 +30,7 @@ from .plans import datasets
 from .plans import lines as lines_plan
 from .sources.extracts import read_claim_events
 from .sources.schemas import SCHEMAS, SOURCE_TABLES
-from .sources.sinks import persist_stage, write_partitioned_replace, write_stage
+from .sources.sinks import persist_stage, write_counted, write_partitioned_replace, write_stage
 from .sources.storage import new_run_dir, report_dir
 from .sources.tables import SourceTables, table_path
 
@@ -413,6 +414,12 @@ def linked_projects(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.linked_projects(t.applications, t.shareholders, ver.current_invoice_lines(t.invoice_lines))
 
 
+def related_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's suppliers that are tied to its applicant or shareholders, with the spend claimed from them."""
+    t = _t(spark, root)
+    return portfolio.related_suppliers(t.applications, t.shareholders, ver.current_invoice_lines(t.invoice_lines))
+
+
 def supplier_track_record(spark: SparkSession, root: str) -> DataFrame:
     """Per current line, what was known of its supplier's other lines when it was claimed."""
     return portfolio.supplier_track_record(_dated_lines(spark, root))
@@ -627,6 +634,38 @@ def claim_extracts_ingest(spark: SparkSession, extracts: str) -> DataFrame:
     return persist_stage(events, f"{base}/events")
 
 
+# ---------------------------------------------------------------- model features
+
+def _feature_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current lines with all numeric features that are their own, and the parties whose filings give the others."""
+    t = _t(spark, root)
+    lines = persist_stage(_repaired_lines(spark, root).drop("agencia"), new_run_dir(spark, "repaired_lines"))
+    key = [*LINE_KEY, "fase"]
+    documents = spark.read.parquet(table_path(root, "line_documents")).select(*key, "desvio_preco", "n_orcamentos", "n_alertas").dropDuplicates(key)
+    lines = inv.spend_shares(inv.line_group_stats(lines)).join(documents, key, "left")
+    lines = fin.supplier_age(lines, t.filings.select(canonical_tax_id("nif").alias("nif"), "ano"), parse_mixed_date(F.col("doc_data")))
+    return lines.join(appl.agreed_parties(t.applications), "n_proj", "left").withColumns({
+        "dias_pagamento": cln.payment_delay(F.col("data_fatura"), F.col("data_pagamento")), "ano_pedido": F.year("data_ppi")})
+
+
+_FEATURE_INPUT = [*feature_checks.LINE_FEATURES, *dict.fromkeys(c for party in feature_checks.PARTIES.values() for c in party)]
+
+
+def feature_power(spark: SparkSession, root: str) -> DataFrame:
+    """How well each numeric line feature alone separates ineligible from eligible lines of the model population."""
+    t = _t(spark, root)
+    lines = inv.invoice_enrichment(_feature_lines(spark, root), t.review_items, t.applications)
+    population = prep.model_population(lines, ver.latest_assessment(t.assessments))
+    labelled = population.select(*_FEATURE_INPUT, inv.ineligible_label().alias("inelegivel"))
+    return feature_checks.feature_power(persist_stage(labelled, new_run_dir(spark, "feature_power")), fin.typed_filings(t.filings))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each line feature's values moved from those of earlier application years."""
+    lines = _feature_lines(spark, root).select(*_FEATURE_INPUT)
+    return feature_checks.feature_drift(persist_stage(lines, new_run_dir(spark, "feature_drift")), _typed_filings(spark, root))
+
+
 # ---------------------------------------------------------------- checks
 
 def require_unique_key(spark: SparkSession, root: str) -> None:
@@ -641,18 +680,16 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_row_count(spark: SparkSession, root: str) -> DataFrame:
     """Line-level enrichment stages keep the number of current valid lines; fails otherwise."""
-    t = _t(spark, root)
-    cur = ver.current_invoice_lines(t.invoice_lines).cache()
-    try:
-        stages = {
-            "invoice_enrichment": inv.invoice_enrichment(cur, t.review_items, t.applications),
-            "closing_flag": inv.closing_flag(cur, t.invoice_lines),
-            "supplier_is_shareholder": rel.supplier_is_shareholder(cur, t.shareholders),
-            "attach_text_features": _attach_text(cur, t.cancellation_features),
-        }
-        report = chk.row_count_report(spark, cur.count(), stages)
-    finally:
-        cur.unpersist()
+    t, run = _t(spark, root), new_run_dir(spark, "check_row_count")
+    rows = write_counted(ver.current_invoice_lines(t.invoice_lines), f"{run}/current_lines")
+    cur = spark.read.parquet(f"{run}/current_lines")
+    stages = {
+        "invoice_enrichment": inv.invoice_enrichment(cur, t.review_items, t.applications),
+        "closing_flag": inv.closing_flag(cur, t.invoice_lines),
+        "supplier_is_shareholder": rel.supplier_is_shareholder(cur, t.shareholders),
+        "attach_text_features": _attach_text(cur, t.cancellation_features),
+    }
+    report = chk.row_count_report(spark, rows, {name: write_counted(out, f"{run}/{name}") for name, out in stages.items()})
     chk.require_row_counts(report)
     return report
 
@@ -798,15 +835,12 @@ def cancellation_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Run the ineligibility stages, then restart from the saved stages and return that result.
+    """The ineligibility dataset, going on from the finished stages of any earlier run over ``root``.
 
-    The restarted run reads every finished stage instead of recomputing it, and reaches
-    the same final tables as the full run.
+    Stages are kept in one place for each ``root``. A run that was stopped is started again by
+    calling this once more; stages whose inputs have changed since are computed anew.
     """
-    t = _t(spark, root)
-    stages = new_run_dir(spark, "stage_resume")
-    datasets.ineligibility_dataset(t, stages, resume=False).write.format("noop").mode("overwrite").save()
-    return datasets.ineligibility_dataset(t, stages, resume=True)
+    return datasets.ineligibility_dataset(_t(spark, root), report_dir(spark, "ineligibility_dataset", root))
 
 
 # ---------------------------------------------------------------- models

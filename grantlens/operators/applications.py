@@ -409,3 +409,9 @@ def application_features(
         F.when((socios == 0) & F.col("promotor_nat_jur").isin(*SOLE_OWNER_FORMS), F.lit(1).cast("bigint")).otherwise(socios),
     ).drop("promotor_nat_jur")
     return out
+
+
+def agreed_parties(applications: DataFrame) -> DataFrame:
+    """Per project, the tax IDs of its applicant and consultant; null where its rows name several."""
+    named = applications.select("n_proj", canonical_tax_id("promotor_nif").alias("nif_promotor"), canonical_tax_id("consultora_nif").alias("nif_consultora"))
+    return named.groupBy("n_proj").agg(*(F.when(F.min(c) == F.max(c), F.min(c)).alias(c) for c in ("nif_promotor", "nif_consultora")))

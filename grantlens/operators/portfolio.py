@@ -54,6 +54,35 @@ def linked_projects(applications: DataFrame, shareholders: DataFrame, lines: Dat
         "n_proj", "group_id", "n_projects", F.coalesce("n_parties", F.lit(0)).cast("long").alias("n_parties"), "claimed")
 
 
+def related_suppliers(applications: DataFrame, shareholders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each project's suppliers that are a party of it (``direct``) or a partner of its parties.
+
+    Partners are parties of one project, this or another. Whether two parties are partners is
+    looked up in the projects of the one that has fewer, so that a party of thousands of projects
+    is never listed with everyone it has met. ``n_partners`` counts the project's parties that are
+    partners of the supplier.
+    """
+    held = parties(applications, shareholders)
+    spend = with_supplier(lines).groupBy("n_proj", SUPPLIER).agg(F.count("*").alias("n_lines"), _total("desp_eleg").alias("claimed"))
+    spend = spend.withColumn("total", F.sum("claimed").over(Window.partitionBy("n_proj"))).where(F.col(SUPPLIER).isNotNull())
+
+    reach = held.groupBy("party").agg(F.count("*").alias("n"))
+    of_supplier, of_party = (reach.select(F.col("party").alias(c), F.col("n").alias(f"{c}_n")) for c in (SUPPLIER, "party"))
+    met = spend.select("n_proj", SUPPLIER).join(of_supplier, SUPPLIER).join(held, "n_proj").where(F.col(SUPPLIER) != F.col("party"))
+    fewer = F.col(f"{SUPPLIER}_n") <= F.col("party_n")
+    pairs = met.select(SUPPLIER, "party", f"{SUPPLIER}_n").distinct().join(of_party, "party").select(
+        SUPPLIER, "party", F.when(fewer, F.col(SUPPLIER)).otherwise(F.col("party")).alias("_few"),
+        F.when(fewer, F.col("party")).otherwise(F.col(SUPPLIER)).alias("_many"))
+    partners = (pairs.join(held.select(F.col("party").alias("_few"), F.col("n_proj").alias("_in")), "_few")
+                .join(held.select(F.col("party").alias("_many"), F.col("n_proj").alias("_in")), ["_many", "_in"], "left_semi")
+                .select(SUPPLIER, "party").distinct())
+    known = met.join(partners, [SUPPLIER, "party"], "left_semi").groupBy("n_proj", SUPPLIER).agg(F.count("*").alias("n_partners"))
+    own = held.select("n_proj", F.col("party").alias(SUPPLIER), F.lit(1).alias("direct"))
+    found = spend.join(own, ["n_proj", SUPPLIER], "left").join(known, ["n_proj", SUPPLIER], "left").fillna(0, ["direct", "n_partners"])
+    return found.where("direct = 1 or n_partners > 0").select(
+        "n_proj", SUPPLIER, "direct", "n_partners", "n_lines", "claimed", _share("claimed", "total").alias("claimed_share"))
+
+
 def supplier_track_record(dated_lines: DataFrame) -> DataFrame:
     """Per line, its supplier's other lines that had been decided before the line's claim, and the ineligible ones.
 

@@ -27,6 +27,25 @@ SELECT n_proj, group_id, n_projects, COALESCE(n_parties, 0) AS n_parties, claime
 FROM grp JOIN total USING (group_id) LEFT JOIN people USING (group_id)
 """
 
+RELATED_SUPPLIERS_SQL = CURRENT_LINES_CTE + f""",
+held AS (
+  SELECT DISTINCT n_proj, {canonical_nif('nif')} AS party
+  FROM (SELECT n_proj, promotor_nif AS nif FROM applications UNION ALL SELECT n_proj, nif FROM shareholders)
+  WHERE {canonical_nif('nif')} IS NOT NULL
+),
+partner AS (SELECT DISTINCT a.party AS a, b.party AS b FROM held a JOIN held b ON a.n_proj = b.n_proj AND a.party <> b.party),
+spend AS (SELECT n_proj, supplier_nif, count(*) AS n_lines, COALESCE(sum(desp_eleg), 0) AS claimed FROM cur GROUP BY ALL),
+share AS (SELECT *, CAST(claimed AS DOUBLE) / CAST(NULLIF(sum(claimed) OVER (PARTITION BY n_proj), 0) AS DOUBLE) AS claimed_share FROM spend),
+tie AS (
+  SELECT n_proj, supplier_nif,
+    CAST((n_proj, supplier_nif) IN (SELECT (n_proj, party) FROM held) AS INTEGER) AS direct,
+    (SELECT count(*) FROM held JOIN partner ON b = party WHERE held.n_proj = share.n_proj AND a = share.supplier_nif) AS n_partners,
+    n_lines, claimed, claimed_share
+  FROM share WHERE supplier_nif IS NOT NULL
+)
+SELECT * FROM tie WHERE direct = 1 OR n_partners > 0
+"""
+
 SUPPLIER_TRACK_RECORD_SQL = _DATED + f""",
 line AS (SELECT *, {_LABEL} AS bad FROM rep),
 known AS (

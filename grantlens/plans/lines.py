@@ -42,14 +42,9 @@ def one_row_per_project(df: DataFrame) -> DataFrame:
     return df.groupBy("n_proj").agg(F.min(F.struct(*cols)).alias("_r")).select("n_proj", "_r.*")
 
 
-def master_line_table(t: SourceTables, check: bool = True) -> DataFrame:
-    """Current valid lines with line features, claim dates, approved assessment and application features.
-
-    The current lines are computed once and written, as every feature reads them again. The
-    result is a stage table too; the line key is then checked on the written table.
-    """
-    cur = materialize(ver.current_invoice_lines(t.invoice_lines), "current_lines")
-    lines = inv.invoice_features(cur, t.invoice_lines, t.review_items, t.applications)
+def join_master(t: SourceTables, current: DataFrame) -> DataFrame:
+    """Current lines with their features, claim dates, the approved assessment and application features."""
+    lines = inv.invoice_features(current, t.invoice_lines, t.review_items, t.applications)
     assess = ver.latest_assessment(t.assessments).select(
         "n_proj", F.col("n_doc").alias("versao_parecer"), "pontuacao", "crit_a", "crit_b", "crit_c", "crit_d",
     )
@@ -57,17 +52,28 @@ def master_line_table(t: SourceTables, check: bool = True) -> DataFrame:
         t.applications, t.funding, t.project_activities, t.shareholders, t.typologies, t.activity_groups
     ).drop("agencia")
     claims = ver.latest_claim_event(t.claim_events).select("n_proj", F.col("n_doc").alias("ppi"), F.col("claim_date").alias("data_pedido"))
-    out = materialize(lines.join(claims, ["n_proj", "ppi"], "left").join(assess, "n_proj", "left")
-                      .join(apps, "n_proj", "left"), "master_lines")
-    if check:
-        chk.require_empty(chk.repeated_keys(out, LINE_KEY), "master line table repeats a line")
+    return lines.join(claims, ["n_proj", "ppi"], "left").join(assess, "n_proj", "left").join(apps, "n_proj", "left")
+
+
+def require_single_lines(master: DataFrame) -> None:
+    chk.require_empty(chk.repeated_keys(master, LINE_KEY), "master line table repeats a line")
+
+
+def master_line_table(t: SourceTables) -> DataFrame:
+    """The joined line table, written. Current lines are written first, as every feature reads them again."""
+    out = materialize(join_master(t, materialize(ver.current_invoice_lines(t.invoice_lines), "current_lines")), "master_lines")
+    require_single_lines(out)
     return out
 
 
-def corrected_lines(t: SourceTables, master: DataFrame | None = None) -> DataFrame:
+def corrected_lines(t: SourceTables) -> DataFrame:
+    """The joined line table after all repairs, written."""
+    return materialize(repair(t, master_line_table(t)), "corrected_lines")
+
+
+def repair(t: SourceTables, df: DataFrame) -> DataFrame:
     """Apply the ordered repairs: value fixes, patches, date fallbacks and parsing, payment-year
     repair, amount parsing and consultant inference (sole-owner default is applied upstream)."""
-    df = master_line_table(t) if master is None else master
     df = cln.invoice_and_payment_texts(cln.fixed_date_texts(df))
     df = cln.keyed_patches(df, cln.patch_table(df.sparkSession))
     df = cln.date_fallbacks(df, ver.latest_claim_event(t.claim_events))
@@ -80,13 +86,16 @@ def corrected_lines(t: SourceTables, master: DataFrame | None = None) -> DataFra
     imputed = F.col("consultora_nif_imputada")
     df = df.withColumn("consultor_imputado", F.when(declared.isNull(), F.col("consultor_imputado")).otherwise(F.lit(0)))
     df = df.withColumn("nif_consultora", F.coalesce(declared, F.when(F.col("consultor_imputado") == 1, imputed)))
-    df = df.withColumns(tax_id_columns(F.col("nif_consultora"), "consul")).drop("consultora_nif_imputada")
-    return materialize(df, "corrected_lines")
+    return df.withColumns(tax_id_columns(F.col("nif_consultora"), "consul")).drop("consultora_nif_imputada")
+
+
+def derived_line_features(t: SourceTables) -> DataFrame:
+    """Corrected lines with label and cross-role features, written."""
+    return materialize(derive(t, corrected_lines(t)), "derived_lines")
 
 
-def derived_line_features(t: SourceTables, corrected: DataFrame | None = None) -> DataFrame:
+def derive(t: SourceTables, df: DataFrame) -> DataFrame:
     """Add the label, payment delay and the cross-role features to corrected lines."""
-    df = corrected_lines(t) if corrected is None else corrected
     df = df.withColumns({
         "inelegivel": inv.ineligible_label(),
         "dias_pagamento": cln.payment_delay(F.col("data_fatura"), F.col("data_pagamento")),
@@ -109,7 +118,7 @@ def derived_line_features(t: SourceTables, corrected: DataFrame | None = None) -
     df = df.fillna(0, subset=["projs_prom_e_consult", "projs_prom_e_fornec"])
     df = rel.supplier_is_shareholder(df, t.shareholders)
     typed = fin.typed_filings(t.filings)
-    return materialize(fin.supplier_age(df, typed, F.col("data_fatura")), "derived_lines")
+    return fin.supplier_age(df, typed, F.col("data_fatura"))
 
 
 def role_financials(t: SourceTables, lines: DataFrame, roles: tuple[str, ...] = ("prom", "consul", "fornec")) -> DataFrame:

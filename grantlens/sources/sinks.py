@@ -6,7 +6,8 @@ from the last finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] | None = None,
@@ -27,6 +28,13 @@ def persist_stage(df: DataFrame, path: str, partition_by: list[str] | tuple[str,
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write ``df`` to the new folder ``path`` and return its rows, counted during the write."""
+    rows = Observation()
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.parquet(path)
+    return rows.get["n"]
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Export a table as header CSV files (for tools that cannot read Parquet)."""
     df.write.mode(mode).option("header", True).csv(path)

@@ -51,6 +51,14 @@ def test_projects_linked_by_a_chain_and_by_one_party(spark):
     assert found[5] == (5, 1, 0, Decimal(0)) and found[6] == (6, 1, 0, Decimal(0))
 
 
+def test_suppliers_tied_to_a_project(spark):
+    held = {1: ["a", "b"], 2: ["b", "s"], 3: ["own", "x"], **{n: ["s", f"q{n}"] for n in range(100, 400)}}
+    shareholders = [{"n_proj": p, "nif": nif} for p, names in held.items() for nif in names] * 2 + [{"n_proj": 1, "nif": None}]
+    lines = current_lines(spark, [(1, 1, "s", 30), (1, 2, "s", None), (1, 3, "stranger", 60), (1, 4, None, 10), (3, 1, " own.0", "0"), (3, 2, "s", None), (100, 1, "s", 5)])
+    found = {tuple(r) for r in portfolio.related_suppliers(table(spark, "applications", []), table(spark, "shareholders", shareholders), lines).collect()}
+    assert found == {(1, "s", 0, 1, 2, Decimal(30), 0.3), (3, "own", 1, 1, 1, Decimal(0), None), (100, "s", 1, 1, 1, Decimal(5), 1.0)}
+
+
 def test_record_of_a_supplier_when_a_line_was_claimed(spark):
     draw, day = random.Random(3), lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
     rows = [(p, n, draw.choice(["big", "big", "big", "s1", None]), 10,

@@ -14,6 +14,7 @@ from grantlens import jobs
 from grantlens.operators import (
     applications_sql,
     cleaning_sql,
+    feature_checks_sql,
     financials_sql,
     invoices_sql,
     portfolio_sql,
@@ -98,6 +99,9 @@ CASES = [
     ("frequency_extremes", preparation_sql.FREQUENCY_EXTREMES_SQL),
     ("pruning_report", preparation_sql.PRUNING_REPORT_SQL),
     ("linked_projects", portfolio_sql.LINKED_PROJECTS_SQL),
+    ("related_suppliers", portfolio_sql.RELATED_SUPPLIERS_SQL),
+    ("feature_power", feature_checks_sql.FEATURE_POWER_SQL),
+    ("feature_drift", feature_checks_sql.FEATURE_DRIFT_SQL),
     ("supplier_track_record", portfolio_sql.SUPPLIER_TRACK_RECORD_SQL),
     ("review_changes", portfolio_sql.REVIEW_CHANGES_SQL),
     ("investment_execution", portfolio_sql.INVESTMENT_EXECUTION_SQL),
