@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ids import canonical_tax_id, strip_ws, tax_id_class_flag, tax_id_columns, tax_id_valid
+from .running import add_running_totals
 
 # Funding sources compared in the funding mix: equity, self-financing, financing.
 FUNDING_SOURCES = ((1, "perc_capitais_proprios"), (2, "perc_autofinanciamento"), (4, "perc_financiamento"))
@@ -265,13 +266,11 @@ def presence_pivot(typologies: DataFrame) -> tuple[DataFrame, list[str]]:
 def ordinal_encode(df: DataFrame, column: str) -> DataFrame:
     """Each distinct value of ``column`` and its 0-based position in code-point order; null is -1.
 
-    The distinct values are sorted with a distributed range sort and numbered with
-    ``zipWithIndex``, so no single task has to hold them all.
+    A value's code is the number of distinct values before it, counted across partitions, so
+    no single task has to hold them all.
     """
-    spark: SparkSession = df.sparkSession
-    values = df.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct().orderBy("value")
-    indexed = values.rdd.zipWithIndex().map(lambda r: (r[0][0], int(r[1])))
-    coded = spark.createDataFrame(indexed, "value string, code int")
+    values = df.select(F.col(column).alias("value"), F.lit(1).alias("one")).filter(F.col("value").isNotNull()).distinct()
+    coded = add_running_totals(values, [], ["value"], {"code": "one"}).select("value", F.col("code").cast("int").alias("code"))
     has_null = df.filter(F.col(column).isNull()).limit(1).select(
         F.lit(None).cast("string").alias("value"), F.lit(-1).alias("code")
     )

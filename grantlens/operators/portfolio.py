@@ -134,12 +134,17 @@ def review_changes(all_lines: DataFrame) -> DataFrame:
     return both.select(*version, "n_linha", "change", *(f"{name}_{when}" for name in values for when in ("before", "after")))
 
 
+def approved_investment(headers: DataFrame) -> DataFrame:
+    """Per project with a review header, the eligible investment approved in its current version."""
+    current = current_rows(headers).groupBy("n_proj").agg(F.min(F.struct("n_doc", "contexto_elegivel")).alias("h"))
+    return current.select("n_proj", "h.n_doc", F.col("h.contexto_elegivel").alias("investimento_elegivel_aprovado"))
+
+
 def investment_execution(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Per project with a review header: claimed and accepted spend against the investment approved in its current version."""
-    current = current_rows(headers).groupBy("n_proj").agg(F.min(F.struct("n_doc", "contexto_elegivel")).alias("h"))
     spend = lines.groupBy("n_proj").agg(_total("desp_eleg").alias("claimed"), _total("an_eleg_v").alias("accepted"))
-    out = current.join(spend, "n_proj", "left").select(
-        "n_proj", "h.n_doc", F.col("h.contexto_elegivel").alias("investimento_elegivel_aprovado"),
+    out = approved_investment(headers).join(spend, "n_proj", "left").select(
+        "n_proj", "n_doc", "investimento_elegivel_aprovado",
         *(F.coalesce(c, F.lit(0)).cast(MONEY_SUM).alias(c) for c in ("claimed", "accepted")))
     return out.withColumns({f"{c}_share": _share(c, "investimento_elegivel_aprovado") for c in ("claimed", "accepted")})
 

@@ -19,8 +19,9 @@ from ..operators import financials as fin
 from ..operators import invoices as inv
 from ..operators import relationships as rel
 from ..operators import versions as ver
+from ..operators.portfolio import approved_investment
 from ..sources.storage import new_run_dir
-from ..sources.tables import SourceTables
+from ..sources.tables import SourceTables, table_path
 
 LINE_KEY = ["n_proj", "n_doc", "n_linha"]
 
@@ -43,7 +44,7 @@ def one_row_per_project(df: DataFrame) -> DataFrame:
 
 
 def join_master(t: SourceTables, current: DataFrame) -> DataFrame:
-    """Current lines with their features, claim dates, the approved assessment and application features."""
+    """Current lines with their features, claim dates, the approved assessment and investment, and application features."""
     lines = inv.invoice_features(current, t.invoice_lines, t.review_items, t.applications)
     assess = ver.latest_assessment(t.assessments).select(
         "n_proj", F.col("n_doc").alias("versao_parecer"), "pontuacao", "crit_a", "crit_b", "crit_c", "crit_d",
@@ -52,7 +53,10 @@ def join_master(t: SourceTables, current: DataFrame) -> DataFrame:
         t.applications, t.funding, t.project_activities, t.shareholders, t.typologies, t.activity_groups
     ).drop("agencia")
     claims = ver.latest_claim_event(t.claim_events).select("n_proj", F.col("n_doc").alias("ppi"), F.col("claim_date").alias("data_pedido"))
-    return lines.join(claims, ["n_proj", "ppi"], "left").join(assess, "n_proj", "left").join(apps, "n_proj", "left")
+    headers = t.spark.read.parquet(table_path(t.root, "review_headers"))
+    investment = approved_investment(headers).drop("n_doc")
+    return (lines.join(claims, ["n_proj", "ppi"], "left").join(assess, "n_proj", "left").join(investment, "n_proj", "left")
+            .join(apps, "n_proj", "left"))
 
 
 def require_single_lines(master: DataFrame) -> None:
