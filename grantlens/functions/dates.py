@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME = r"(?:\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?"
-YEAR_FIRST = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})" + _TIME + r"$"
-DAY_FIRST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})" + _TIME + r"$"
+_TIME = r"(?:\s+([0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}))?"
+# A date in either order of its parts, or else any text, of which no group is kept.
+DATE_PATTERN = (r"^\s*(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}))" + _TIME
+                + r"\s*$|^(?s:.+)$")
+YEAR_FIRST = "$1$6-$2$5-$3$4 $7"
 
 # Whole-value fixes of known typos in two iapmei date columns, as (column, bad, good).
 IAPMEI_DATE_FIXES = (
@@ -26,40 +28,25 @@ IAPMEI_DATE_FIXES = (
 IAPMEI_SLASH_COLUMNS = ("poc_data", "quit_data")
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(text, pattern, idx)
-    return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
-
-
 def parse_single_date(text: Column) -> Column:
-    """One trimmed date text to ``timestamp_ntz``, or null."""
-    t = F.regexp_replace(text, r"^\s+|\s+$", "")
-    ymd = t.rlike(YEAR_FIRST)
-    dmy = t.rlike(DAY_FIRST)
-    year = F.when(ymd, _int_group(t, YEAR_FIRST, 1)).when(dmy, _int_group(t, DAY_FIRST, 3))
-    month = F.when(ymd, _int_group(t, YEAR_FIRST, 2)).when(dmy, _int_group(t, DAY_FIRST, 2))
-    day = F.when(ymd, _int_group(t, YEAR_FIRST, 3)).when(dmy, _int_group(t, DAY_FIRST, 1))
-    hour = F.when(ymd, _int_group(t, YEAR_FIRST, 4)).when(dmy, _int_group(t, DAY_FIRST, 4))
-    minute = F.when(ymd, _int_group(t, YEAR_FIRST, 5)).when(dmy, _int_group(t, DAY_FIRST, 5))
-    second = F.when(ymd, _int_group(t, YEAR_FIRST, 6)).when(dmy, _int_group(t, DAY_FIRST, 6))
-    # make_timestamp rolls second 60 into the next minute; a clock never shows it.
-    return F.when(
-        (ymd | dmy) & (second < 60),
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")),
-    )
+    """One date text to ``timestamp_ntz``, or null.
+
+    A single replacement puts the year first and empties all other texts, so the cast only
+    has to rule out days and times that don't exist.
+    """
+    return F.regexp_replace(text, DATE_PATTERN, YEAR_FIRST).try_cast("timestamp_ntz")
 
 
 def parse_mixed_date(text: Column | str) -> Column:
     """Parse a date text that may hold several dates joined by ``e``; keep the latest.
 
-    Null when the text is null or when any of its parts fails to parse.
+    Null when the text is null or when any of its parts fails to parse. Only texts with an
+    ``e`` are split, as going through an array costs far more than the date itself.
     """
     c = F.col(text) if isinstance(text, str) else text
     parts = F.transform(F.split(c, "e"), lambda p: parse_single_date(p))
-    return F.when(
-        c.isNotNull() & ~F.exists(parts, lambda p: p.isNull()),
-        F.array_max(parts),
-    )
+    latest = F.when(~F.exists(parts, lambda p: p.isNull()), F.array_max(parts))
+    return F.when(F.contains(c, F.lit("e")), latest).otherwise(parse_single_date(c))
 
 
 def fix_iapmei_date_text(column: str, text: Column, agency: Column) -> Column:

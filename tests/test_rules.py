@@ -61,6 +61,16 @@ def test_mixed_dates(spark):
         assert got[text] == want, text
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_a_date_text_is_matched_once(spark):
+    texts = one_col(spark, ["2016-05-23"])
+    alone = plan_of(texts.select(parse_mixed_date("x"))).split(" else ")[-1]
+    assert alone.count("regexp_replace(") == 1 and "rlike" not in alone
+
+
 def test_typed_amounts(spark):
     cases = {"1 234,56": Decimal("1234.56"), "224,08,": Decimal("224.08"), "1.234,56": None, "48.99": Decimal("48.99"),
              "-3": Decimal("-3.00"), "1,234": None, "abc": None, "": None}
