@@ -81,8 +81,10 @@ def date_violations(lines: DataFrame) -> DataFrame:
                F.struct(F.lit("pg_valor_doc").alias("column_name"), F.col("pg_valor_doc").alias("raw")))
     )
     bad = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    # few lines have one, and only theirs are put into arrays
     return (
-        fixed.select("n_proj", "fase", "n_doc", "n_linha", F.explode(bad).alias("v"))
+        fixed.filter(F.coalesce(*checks).isNotNull())
+        .select("n_proj", "fase", "n_doc", "n_linha", F.explode(bad).alias("v"))
         .select("n_proj", "fase", "n_doc", "n_linha", "v.column_name", "v.raw")
         .distinct()
     )

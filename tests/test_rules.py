@@ -19,6 +19,7 @@ from grantlens.operators import preparation as prep
 from grantlens.operators import profiling as prof
 from grantlens.operators import versions as ver
 from grantlens.operators import financials as fin
+from grantlens.sources.schemas import SCHEMAS
 
 
 def one_col(spark, values, dtype="string"):
@@ -279,3 +280,17 @@ def test_completeness_of_an_empty_table(spark):
     rows = prof.completeness_profile(spark.createDataFrame([], "a int, b string")).collect()
     assert {(r.column_name, r.non_null, r.nulls, r.pct_non_null, r.pct_null, r.n_distinct) for r in rows} == {
         ("a", 0, 0, None, None, 0), ("b", 0, 0, None, None, 0)}
+
+
+def raw_lines(spark, rows):
+    schema = SCHEMAS["invoice_lines"]
+    return spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+
+
+def test_only_lines_with_bad_texts_reach_the_arrays(spark):
+    # the date and amount texts are made up for the test
+    lines = raw_lines(spark, [{"n_proj": 1, "doc_data": "2016-05-23", "pg_valor_doc": "1,5"}, {"n_proj": 2},
+                              {"n_proj": 3, "doc_data": "2016-05-23 e x", "pg_valor_doc": "1.2.3"}]).withColumn("agencia", F.lit("aicep"))
+    found = cln.date_violations(lines)
+    assert {(r["n_proj"], r["column_name"], r["raw"]) for r in found.collect()} == {(3, "doc_data", "2016-05-23 e x"), (3, "pg_valor_doc", "1.2.3")}
+    assert "filter" in plan_of(found).split("generate explode")[1]
