@@ -226,16 +226,13 @@ def ingest_invoice_lines(raw: DataFrame) -> DataFrame:
     One row per input row. ``parse_ok`` is 0 when any present date text or the payment
     amount text failed to parse; those rows go to quarantine with their raw texts.
     """
-    parsed = {out: parse_mixed_date(F.col(c)) for c, out in DATE_COLUMNS}
-    amount = parse_amount("pg_valor_doc")
-    ok = F.lit(True)
-    for (c, _), p in zip(DATE_COLUMNS, parsed.values()):
-        ok = ok & (F.col(c).isNull() | p.isNotNull())
-    ok = ok & (F.col("pg_valor_doc").isNull() | amount.isNotNull())
-    return raw.withColumns({
+    typed = raw.withColumns({
         "doc_nif_raw": F.col("doc_nif"),
         "doc_nif": canonical_tax_id("doc_nif"),
-        **parsed,
-        "pg_valor_doc_num": amount,
-        "parse_ok": ok.cast("int"),
+        **{out: parse_mixed_date(F.col(c)) for c, out in DATE_COLUMNS},
+        "pg_valor_doc_num": parse_amount("pg_valor_doc"),
     })
+    ok = F.lit(True)
+    for text, value in (*DATE_COLUMNS, ("pg_valor_doc", "pg_valor_doc_num")):
+        ok = ok & (F.col(text).isNull() | F.col(value).isNotNull())
+    return typed.withColumn("parse_ok", ok.cast("int"))

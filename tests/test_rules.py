@@ -294,3 +294,9 @@ def test_only_lines_with_bad_texts_reach_the_arrays(spark):
     found = cln.date_violations(lines)
     assert {(r["n_proj"], r["column_name"], r["raw"]) for r in found.collect()} == {(3, "doc_data", "2016-05-23 e x"), (3, "pg_valor_doc", "1.2.3")}
     assert "filter" in plan_of(found).split("generate explode")[1]
+
+
+def test_ingest_parses_each_text_once(spark):
+    typed = cln.ingest_invoice_lines(raw_lines(spark, [{"n_proj": 1, "doc_data": "1-2-2016"}, {"n_proj": 2, "pg_valor_doc": "x"}]))
+    assert {(r["n_proj"], r["parse_ok"]) for r in typed.collect()} == {(1, 1), (2, 0)}
+    assert "exists(" not in plan_of(typed).split("parse_ok")[0]
