@@ -7,6 +7,8 @@ neither a very large project nor a supplier with a large share of all lines has
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -304,12 +306,15 @@ def supplier_reach(lines: DataFrame) -> DataFrame:
 
 
 def approx_supplier_reach(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per supplier, HyperLogLog++ estimate of the distinct projects supplied.
+    """Per supplier, HyperLogLog estimate of the distinct projects supplied.
 
-    One pass with map-side sketches; the sketch size does not grow with the supplier.
+    The sketches of suppliers with few projects hold no more than these, so memory goes with
+    the number of projects supplied and not with a full sketch for every supplier. ``rsd`` is
+    the relative standard deviation of large counts.
     """
     s = with_supplier(lines).filter(F.col(SUPPLIER).isNotNull())
-    return s.groupBy(SUPPLIER).agg(F.approx_count_distinct("n_proj", rsd).alias("projs_approx"))
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    return s.groupBy(SUPPLIER).agg(F.hll_sketch_estimate(F.hll_sketch_agg("n_proj", size)).alias("projs_approx"))
 
 
 def supplier_share_ineligible(lines: DataFrame) -> DataFrame:

@@ -300,3 +300,11 @@ def test_ingest_parses_each_text_once(spark):
     typed = cln.ingest_invoice_lines(raw_lines(spark, [{"n_proj": 1, "doc_data": "1-2-2016"}, {"n_proj": 2, "pg_valor_doc": "x"}]))
     assert {(r["n_proj"], r["parse_ok"]) for r in typed.collect()} == {(1, 1), (2, 0)}
     assert "exists(" not in plan_of(typed).split("parse_ok")[0]
+
+
+def test_approximate_reach_keeps_small_sketches(spark):
+    lines = spark.createDataFrame([(p, f"s{p % 7}") for p in range(3500)] + [(1, None)], "n_proj long, supplier_nif string")
+    found = inv.approx_supplier_reach(lines)
+    got = {r["supplier_nif"]: r["projs_approx"] for r in found.collect()}
+    assert set(got) == {f"s{i}" for i in range(7)} and all(abs(n - 500) <= 25 for n in got.values())
+    assert "approx_count_distinct" not in plan_of(found)  # its sketches have full size from the first value on
