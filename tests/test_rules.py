@@ -308,3 +308,11 @@ def test_approximate_reach_keeps_small_sketches(spark):
     got = {r["supplier_nif"]: r["projs_approx"] for r in found.collect()}
     assert set(got) == {f"s{i}" for i in range(7)} and all(abs(n - 500) <= 25 for n in got.values())
     assert "approx_count_distinct" not in plan_of(found)  # its sketches have full size from the first value on
+
+
+def test_completeness_profile_copies_no_rows(spark):
+    table = spark.createDataFrame([(1, "a"), (1, None), (2, "b"), (None, "b")], "n int, t string")
+    found = prof.completeness_profile(table)
+    got = {r["column_name"]: (r["non_null"], r["nulls"], r["n_distinct"], r["pct_null"]) for r in found.collect()}
+    assert got == {"n": (3, 1, 2, 25.0), "t": (3, 1, 2, 25.0)}
+    assert "expand" not in plan_of(found)
