@@ -5,12 +5,16 @@ schema). Progress and state live in the checkpoint folder, so a restarted query
 after the last committed micro-batch. Each micro-batch's updated rows are written to a
 changelog partitioned by batch id with dynamic partition overwrite, so a replayed batch
 replaces its own output instead of adding to it; the current table is the latest row
-per key in the changelog. Late rows are never dropped, so no watermark bounds the
-state: use the RocksDB state store provider for large state.
+per key in the changelog. Late rows are never dropped, so no watermark bounds the state:
+it is kept in RocksDB, outside the executors' heaps, in as many partitions as tasks run at a
+time. Both are fixed in the checkpoint by a query's first run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +47,31 @@ def _changelog_writer(path: str):
     return write
 
 
+@contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a query that keeps state; it takes them over when it starts.
+
+    Every micro-batch loads and saves each state partition, however few rows it has, so
+    their number follows the cluster's size and not the session's shuffle partitions.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool) -> StreamingQuery:
     w = query_builder.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -96,7 +125,8 @@ def supplier_spend_stream(spark: SparkSession, source_dir: str, checkpoint: str,
         )
     )
     q = agg.writeStream.outputMode("update").foreachBatch(_changelog_writer(changelog))
-    return _run(q, checkpoint, available_now)
+    with state_settings(spark):
+        return _run(q, checkpoint, available_now)
 
 
 def supplier_spend(spark: SparkSession, changelog: str) -> DataFrame:
