@@ -39,3 +39,11 @@ def test_supplier_spend_state_follows_the_cluster_size(spark, tmp_path, many_par
         ("500000000", date(2020, 3, 1), 3, Decimal("5.00"))]
     assert state_partitions(f"{tmp_path}/check", 0) == state_partitions(f"{tmp_path}/check", 1) == spark.sparkContext.defaultParallelism
     assert spark.conf.get("spark.sql.shuffle.partitions") == many_partitions
+
+
+def test_claim_dates_state_follows_the_cluster_size(spark, tmp_path, many_partitions):
+    for i, (number, text) in enumerate([(2, "2020-01-05"), (1, "2020-09-09")]):
+        land(spark, "claim_events", [{"n_proj": 1, "n_doc": 1, "n_linha": number, "evt_data": text}], f"{tmp_path}/in/batch_{i}")
+    stream.claim_dates_stream(spark, f"{tmp_path}/in/batch_*", f"{tmp_path}/check", f"{tmp_path}/log").awaitTermination()
+    assert [(r.n_linha, r.claim_date) for r in stream.claim_dates(spark, f"{tmp_path}/log").collect()] == [(2, datetime(2020, 1, 5))]
+    assert state_partitions(f"{tmp_path}/check") == spark.sparkContext.defaultParallelism
