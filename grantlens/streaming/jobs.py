@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import parse_mixed_date
 from ..functions.ids import canonical_tax_id
+from ..functions.versions import version_major, version_minor
 from ..operators import versions as ver
 from ..sources.schemas import SCHEMAS
 from ..sources.storage import exists
@@ -148,10 +149,13 @@ def merge_current(stored: DataFrame, batch: DataFrame) -> DataFrame:
     rows twice changes nothing. A closing review replaces the interim one even when its
     version cannot be read, so such rows stay until a readable closing version arrives.
     """
-    rows = stored.unionByName(batch).dropDuplicates()
-    current = ver.current_rows(rows).drop("version", "minor")
-    unreadable = rows.filter(F.col("fase") == ver.CLOSING).join(current.select("n_proj").distinct(), "n_proj", "left_anti")
-    return current.unionByName(unreadable.select(*current.columns))
+    # The choice is made per project from three columns; superseded rows are dropped before copies are compared.
+    rows = stored.unionByName(batch)
+    top = ver.top_versions(rows.select("n_proj", "fase", "n_doc"))
+    readable = F.struct(version_major("n_doc").alias("version"), version_minor("n_doc").alias("minor")) == ver.top_version()
+    unreadable = (F.col("_closed") == 1) & F.col("_top_c").isNull()
+    kept = rows.join(top, "n_proj").filter((F.col("fase") == ver.current_stage()) & (unreadable | readable))
+    return kept.select(*batch.columns).dropDuplicates()
 
 
 def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int) -> None:
@@ -166,8 +170,9 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: in
     new = batch.select(*columns)
     if exists(spark, table):
         earlier = spark.read.schema(_stored_schema()).parquet(table).filter(F.col("batch_id") < batch_id)
-        touched = earlier.join(new.select("n_proj").distinct(), "n_proj", "left_semi")
-        stored = latest_per_key(touched, ["n_proj"]).select(*columns)
+        latest = earlier.groupBy("n_proj").agg(F.max("batch_id").alias("batch_id"))
+        touched = latest.join(new.select("n_proj").distinct(), "n_proj", "left_semi")
+        stored = earlier.join(touched, ["n_proj", "batch_id"]).select(*columns)
     else:
         stored = new.limit(0)
     _changelog_writer(table)(merge_current(stored, new), batch_id)
