@@ -8,6 +8,9 @@ neither a very large project nor a supplier with a large share of all lines has
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +66,17 @@ def _with_supplier_figures(lines: DataFrame, figures: DataFrame) -> DataFrame:
     return lines.withColumn("_key", key).join(keyed, "_key", "left").drop("_key")
 
 
+def with_figures(df: DataFrame, keys: list[str], add: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``add`` gives to ``keys``, which it gets once per combination.
+
+    Lines are far wider and more than the combinations of their parties, so these go through
+    the lookups, and the lines are joined, and shuffled, only once.
+    """
+    own = {k: f"_of_{k}" for k in keys}
+    figures = add(df.select(*keys).distinct()).withColumnsRenamed(own)
+    return df.join(figures, reduce(and_, (F.col(k).eqNullSafe(F.col(o)) for k, o in own.items())), "left").drop(*own.values())
+
+
 def line_group_stats(lines: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
     """Add line counts and spend totals of each line's groups.
 
@@ -75,6 +89,11 @@ def line_group_stats(lines: DataFrame, suppliers: DataFrame | None = None) -> Da
     ``projs_fornc_fornece``.
     """
     df = with_supplier(lines)
+    return _with_group_figures(df, _group_figures(df, suppliers))
+
+
+def _group_figures(df: DataFrame, suppliers: DataFrame | None) -> DataFrame:
+    """The figures of ``line_group_stats`` per project, claim and supplier."""
     sums = df.groupBy("n_proj", "ppi", SUPPLIER).agg(F.count(F.lit(1)).alias("_lines"), F.sum(_spend()).alias("_spend"))
     if suppliers is None:
         suppliers = sums.filter(F.col(SUPPLIER).isNotNull()).groupBy(SUPPLIER).agg(
@@ -84,7 +103,7 @@ def line_group_stats(lines: DataFrame, suppliers: DataFrame | None = None) -> Da
     def total(*group: str) -> Column:
         return F.sum("_spend").over(Window.partitionBy("n_proj", *group)).cast("decimal(28,2)")
 
-    figures = _with_supplier_figures(sums.withColumns({
+    return _with_supplier_figures(sums.withColumns({
         "total_desp_eleg_proj": total(),
         "total_desp_eleg_ppi": F.when(_all_set("ppi"), total("ppi")),
         "total_desp_eleg_fornec_proj": F.when(_all_set(SUPPLIER), total(SUPPLIER)),
@@ -92,6 +111,9 @@ def line_group_stats(lines: DataFrame, suppliers: DataFrame | None = None) -> Da
         "num_rubricas_fornec_proj": F.when(_all_set(SUPPLIER), F.sum("_lines").over(Window.partitionBy("n_proj", SUPPLIER))),
         "num_rubricas_fornec_ppi": F.when(_all_set("ppi", SUPPLIER), F.col("_lines")),
     }), suppliers).drop("_lines", "_spend")
+
+
+def _with_group_figures(df: DataFrame, figures: DataFrame) -> DataFrame:
     keys = {"n_proj": "_of_proj", "ppi": "_of_ppi", SUPPLIER: "_of_supplier"}
     same = F.lit(True)
     for c, own in keys.items():
@@ -339,19 +361,25 @@ def supplier_share_ineligible(lines: DataFrame) -> DataFrame:
 
 
 def invoice_features(
-    lines: DataFrame, all_lines: DataFrame, items: DataFrame, applications: DataFrame
+    lines: DataFrame, all_lines: DataFrame, items: DataFrame, applications: DataFrame,
+    also: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One feature row per current valid line.
 
     Sample flags, supplier identity and origin, pair flags, supplier line counts and
-    reach, spend totals and shares, closing flag and expense group. All figures of a
-    supplier are joined at once, so that a join partition of a large one can be split.
+    reach, spend totals and shares, closing flag and expense group. All that depends on a
+    line's project, claim, item and supplier is looked up once per combination of these, and
+    joined to the lines at once. ``also`` can add further such columns to the combinations.
     """
     df = with_supplier_origin(audit_sample_flags(lines))
     df = df.withColumn("apresenta_fornecedor", F.col(SUPPLIER).isNotNull().cast("int"))
     pairs = repeated_pair_flag(lines).select(SUPPLIER, "pares_fornc_dif_projs")
-    df = spend_shares(line_group_stats(df, supplier_totals(lines).join(pairs, SUPPLIER, "left")))
-    df = df.withColumn("fornc_so_fornece_este_proj", (F.col("projs_fornc_fornece") == 1).cast("int"))
-    df = closing_flag(df, all_lines)
-    df = invoice_enrichment(df, items, applications)
-    return df
+    figures = _group_figures(df, supplier_totals(lines).join(pairs, SUPPLIER, "left"))
+
+    def lookups(groups: DataFrame) -> DataFrame:
+        groups = closing_flag(_with_group_figures(groups, figures), all_lines)
+        groups = invoice_enrichment(groups, items, applications)
+        return also(groups) if also else groups
+
+    df = spend_shares(with_figures(df, ["n_proj", "ppi", "version", "n_ordem", SUPPLIER], lookups))
+    return df.withColumn("fornc_so_fornece_este_proj", (F.col("projs_fornc_fornece") == 1).cast("int"))
