@@ -134,12 +134,16 @@ def date_fallbacks(lines: DataFrame, claim_dates: DataFrame) -> DataFrame:
     gives null and does not fall back. Claim date: the claim's latest-event date, else
     the invoice date. Needs ``data_fatura``/``data_pagamento`` texts and fixed date texts.
     """
+    cd = claim_dates.select("n_proj", F.col("n_doc").alias("ppi"), F.col("claim_date").alias("_claim"))
+    return filled_dates(lines.join(cd, ["n_proj", "ppi"], "left"), F.col("_claim")).drop("_claim")
+
+
+def filled_dates(lines: DataFrame, claim_date: Column) -> DataFrame:
+    """``date_fallbacks`` for lines that already have the date of their claim's latest event."""
     inv_txt = F.coalesce(F.col("data_fatura"), F.col("poc_data"), F.col("data_pagamento"))
     pay_txt = F.coalesce(F.col("data_pagamento"), F.col("quit_data"), F.col("poc_data"), inv_txt)
     df = lines.withColumns({"data_fatura": parse_mixed_date(inv_txt), "data_pagamento": parse_mixed_date(pay_txt)})
-    cd = claim_dates.select("n_proj", F.col("n_doc").alias("ppi"), F.col("claim_date").alias("_claim"))
-    df = df.join(cd, ["n_proj", "ppi"], "left")
-    return df.withColumn("data_ppi", F.coalesce(F.col("_claim"), F.col("data_fatura"))).drop("_claim")
+    return df.withColumn("data_ppi", F.coalesce(claim_date, F.col("data_fatura")))
 
 
 def application_year(applications: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from grantlens.functions.ids import tax_id_columns, with_tax_id_columns
 from grantlens.operators import invoices as inv
 from grantlens.operators import versions as ver
 from grantlens.sources.schemas import SCHEMAS
@@ -24,3 +25,9 @@ def test_line_features_are_looked_up_once_per_combination(spark):
     assert seen == [2]
     assert out.count() == 20
     assert out.where("claim is not distinct from ppi and num_rubricas_fornec = 20 and em_encerramento = 0").count() == 20
+
+
+def test_tax_id_flags_read_one_check(spark):
+    ids = spark.createDataFrame([(x,) for x in ("500000000", "123456789", "12", None, "999999990")], "nif string")
+    expected = ids.withColumns(tax_id_columns("nif", "x"))
+    assert sorted(map(str, with_tax_id_columns(ids, "nif", "x").collect())) == sorted(map(str, expected.collect()))
