@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from grantlens.functions.ids import tax_id_columns, with_tax_id_columns
 from grantlens.operators import invoices as inv
 from grantlens.operators import versions as ver
+from grantlens.plans import lines as ln
 from grantlens.sources.schemas import SCHEMAS
 
 
@@ -31,3 +34,13 @@ def test_tax_id_flags_read_one_check(spark):
     ids = spark.createDataFrame([(x,) for x in ("500000000", "123456789", "12", None, "999999990")], "nif string")
     expected = ids.withColumns(tax_id_columns("nif", "x"))
     assert sorted(map(str, with_tax_id_columns(ids, "nif", "x").collect())) == sorted(map(str, expected.collect()))
+
+
+def test_the_wide_line_table_is_written_once_with_its_repairs(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(ln, "materialize", lambda df, name: written.append((name, df.columns)) or df)
+    monkeypatch.setattr(ln.ver, "current_invoice_lines", lambda _: spark.createDataFrame([(1, "1", 1)], "n_proj long, n_doc string, n_linha int"))
+    monkeypatch.setattr(ln, "join_master", lambda _, current: current.withColumn("joined", F.lit(1)))
+    monkeypatch.setattr(ln, "repair", lambda _, lines: lines.withColumn("repaired", F.lit(1)))
+    ln.corrected_lines(SimpleNamespace(invoice_lines=None))
+    assert written == [("current_lines", ln.LINE_KEY), ("corrected_lines", [*ln.LINE_KEY, "joined", "repaired"])]
