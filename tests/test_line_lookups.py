@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from grantlens.functions.ids import tax_id_columns, with_tax_id_columns
+from grantlens.operators import financials as fin
 from grantlens.operators import invoices as inv
 from grantlens.operators import versions as ver
 from grantlens.plans import lines as ln
@@ -44,3 +45,12 @@ def test_the_wide_line_table_is_written_once_with_its_repairs(spark, monkeypatch
     monkeypatch.setattr(ln, "repair", lambda _, lines: lines.withColumn("repaired", F.lit(1)))
     ln.corrected_lines(SimpleNamespace(invoice_lines=None))
     assert written == [("current_lines", ln.LINE_KEY), ("corrected_lines", [*ln.LINE_KEY, "joined", "repaired"])]
+
+
+def test_copies_of_filings_need_no_shuffle_of_their_own(spark):
+    schema = SCHEMAS["filings"]
+    made_up = [{"nif": nif, "ano": 2015, "fonte": "x", "volume_negocios": value} for nif, value in (("5", "2"), ("5", "2"), ("5.0", "1"), ("6", "3"))]
+    filings = spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in made_up], schema)
+    yearly = fin.one_filing_per_year(fin.typed_filings(filings, copies=True))
+    assert yearly._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted(yearly.collect()) == sorted(fin.one_filing_per_year(fin.typed_filings(filings)).collect())
