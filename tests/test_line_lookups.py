@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from grantlens.functions.ids import tax_id_columns, with_tax_id_columns
@@ -12,6 +14,7 @@ from grantlens.operators import invoices as inv
 from grantlens.operators import versions as ver
 from grantlens.plans import lines as ln
 from grantlens.sources.schemas import SCHEMAS
+from grantlens.sources.tables import SourceTables
 
 
 def test_line_features_are_looked_up_once_per_combination(spark):
@@ -54,3 +57,35 @@ def test_copies_of_filings_need_no_shuffle_of_their_own(spark):
     yearly = fin.one_filing_per_year(fin.typed_filings(filings, copies=True))
     assert yearly._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert sorted(yearly.collect()) == sorted(fin.one_filing_per_year(fin.typed_filings(filings)).collect())
+
+
+def test_lines_are_shuffled_once_to_choose_the_current_ones(spark, sf0001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = ver.current_invoice_lines(SourceTables(spark, sf0001).invoice_lines)
+        plan = current._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*n_linha", plan)
+
+
+@pytest.fixture(scope="module")
+def derived_run(spark, sf0001):
+    """The derived lines, and the names of the stages written for them."""
+    written, materialize = [], ln.materialize
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(ln, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+        return ln.derived_line_features(SourceTables(spark, sf0001)), written
+
+
+def test_derived_lines_are_written_in_one_pass_and_count_all_projects(derived_run):
+    derived, written = derived_run
+    assert written == ["current_lines", "parties", "derived_lines"]
+    for party, of, figure in (("nif_consultora", "nif_consultora", "consultora_em_quantos_projs"),
+                              ("nif_consultora", "nif_promotor", "projs_prom_e_consult"), ("supplier_nif", "nif_promotor", "projs_prom_e_fornec")):
+        counted = derived.groupBy(F.col(party).alias(of)).agg(F.count_distinct("n_proj").alias("expected"))
+        joined = derived.where(F.col(of).isNotNull()).join(counted, of, "left")
+        assert joined.count() > 0
+        assert joined.where(~F.col(figure).eqNullSafe(F.coalesce("expected", F.lit(0)))).count() == 0
