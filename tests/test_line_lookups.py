@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from grantlens import jobs
 from grantlens.functions.ids import tax_id_columns, with_tax_id_columns
 from grantlens.operators import financials as fin
 from grantlens.operators import invoices as inv
@@ -89,3 +90,14 @@ def test_derived_lines_are_written_in_one_pass_and_count_all_projects(derived_ru
         joined = derived.where(F.col(of).isNotNull()).join(counted, of, "left")
         assert joined.count() > 0
         assert joined.where(~F.col(figure).eqNullSafe(F.coalesce("expected", F.lit(0)))).count() == 0
+
+
+def test_the_line_model_gets_features_of_its_population_only(spark, sf0001, derived_run, monkeypatch):
+    expected = ln.model_population(derived_run[0])
+    written, given, materialize = [], [], ln.materialize
+    monkeypatch.setattr(ln, "materialize", lambda df, name: written.append(name) or materialize(df, name))
+    monkeypatch.setattr(jobs.models, "train_and_score", lambda df, *_: given.append(df) or (df, None))
+    jobs.ineligibility_model(spark, sf0001)
+    assert written == ["current_lines", "parties", "population"]
+    assert given[0].count() == expected.count() > 0
+    assert given[0].exceptAll(expected.select(given[0].columns)).count() == 0
